@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import apps, ingest, reports
+from adlens.operators import apps, identity, ingest, places, reports, tags
+from adlens.sources import geo
 from adlens.sources.tables import read_events, read_table
 
 
@@ -105,3 +106,139 @@ def stop_word_set(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def app_name_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return apps.app_name_resolution(_events(spark, base_dir), _dictionary(spark, base_dir))
+
+
+def _stop_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "stop_words")
+
+
+def _cache(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "area_cache")
+
+
+def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "geo_responses")
+
+
+# --- tags -------------------------------------------------------------------
+
+def event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.event_tags(_events(spark, base_dir), _dictionary(spark, base_dir),
+                           _stop_words(spark, base_dir))
+
+
+def ad_slot_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.ad_slot_tag_counts(_events(spark, base_dir))
+
+
+def channel_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.channel_tag_counts(_events(spark, base_dir))
+
+
+def app_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.app_tag_counts(_events(spark, base_dir), _dictionary(spark, base_dir))
+
+
+def device_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.device_tag_counts(_events(spark, base_dir))
+
+
+def keyword_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.keyword_tag_counts(_events(spark, base_dir), _stop_words(spark, base_dir))
+
+
+def top_keyword_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.top_keyword_tags(_events(spark, base_dir), _stop_words(spark, base_dir), 100)
+
+
+def region_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tags.region_tag_counts(_events(spark, base_dir))
+
+
+def area_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.area_tag_counts(_events(spark, base_dir), _cache(spark, base_dir))
+
+
+def custom_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Example tagger set: ad slot, device and region tags of every event."""
+    return tags.custom_tagging(_events(spark, base_dir), ["ad_slot", "device", "region"])
+
+
+# --- device identifiers -----------------------------------------------------
+
+def primary_user_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    from adlens.functions.ids import primary_user_id as key
+    return _events(spark, base_dir).select("sessionid", key().alias("user_id"))
+
+
+def all_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.with_user_ids(_events(spark, base_dir), ["sessionid"])
+
+
+def identity_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.identity_graph_edges(_events(spark, base_dir))
+
+
+def device_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.device_components(_events(spark, base_dir))
+
+
+def component_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.component_members(_events(spark, base_dir))
+
+
+def overloaded_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.overloaded_ids(_events(spark, base_dir), 50)
+
+
+def id_list_tag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.id_list_tag_totals(_events(spark, base_dir), _dictionary(spark, base_dir),
+                                       _stop_words(spark, base_dir), _cache(spark, base_dir))
+
+
+def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity.unified_profiles(_events(spark, base_dir), _dictionary(spark, base_dir),
+                                     _stop_words(spark, base_dir), _cache(spark, base_dir))
+
+
+# --- places -----------------------------------------------------------------
+
+def event_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.event_cells(_events(spark, base_dir))
+
+
+def cell_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.cell_traffic(_events(spark, base_dir))
+
+
+def area_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.area_enrichment(_events(spark, base_dir), _cache(spark, base_dir))
+
+
+def cells_to_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.cells_to_resolve(_events(spark, base_dir), _cache(spark, base_dir))
+
+
+def area_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.area_cache_refresh(_events(spark, base_dir), _cache(spark, base_dir),
+                                     _responses(spark, base_dir))
+
+
+def usable_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geo.usable_responses(_responses(spark, base_dir))
+
+
+def response_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geo.response_areas(_responses(spark, base_dir))
+
+
+def poi_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return geo.poi_rows(_responses(spark, base_dir))
+
+
+def poi_area_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.poi_area_counts(_responses(spark, base_dir))
+
+
+def poi_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return places.poi_type_counts(_responses(spark, base_dir))
