@@ -139,6 +139,7 @@ INLINE_STOP_BYTES = 64 * 1024 * 1024
 
 
 def event_tags(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
+               keep: tuple[str, ...] = ("sessionid",),
                inline_stop_bytes: int = INLINE_STOP_BYTES) -> DataFrame:
     """Tag lists of identifiable events (some device-ID column is not '').
 
@@ -157,11 +158,11 @@ def event_tags(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
         tagged = tagged.withColumn("_stops", stops)
         tags = F.concat(ad_slot_tags(), channel_tags(), app_tags(), device_tags(),
                         keyword_tags(F.col("_stops")), region_tags())
-        return tagged.select("sessionid", tags.alias("tags"))
-    return _event_tags_joined(tagged, words)
+        return tagged.select(*keep, tags.alias("tags"))
+    return _event_tags_joined(tagged, words, list(keep))
 
 
-def _event_tags_joined(tagged: DataFrame, words: DataFrame) -> DataFrame:
+def _event_tags_joined(tagged: DataFrame, words: DataFrame, keep: list[str]) -> DataFrame:
     """Large stop lists: explode keywords, anti-join, regroup per event.
 
     Events get a row id and are checkpointed so both branches see the same
@@ -169,7 +170,7 @@ def _event_tags_joined(tagged: DataFrame, words: DataFrame) -> DataFrame:
     """
     head = F.concat(ad_slot_tags(), channel_tags(), app_tags(), device_tags())
     base = tagged.select(
-        F.monotonically_increasing_id().alias("_row"), "sessionid",
+        F.monotonically_increasing_id().alias("_row"), *keep,
         head.alias("_head"), region_tags().alias("_tail"), keyword_pieces().alias("_pieces"),
     ).checkpoint()
     pieces = base.select("_row", F.posexplode("_pieces").alias("_pos", "word"))
@@ -179,7 +180,7 @@ def _event_tags_joined(tagged: DataFrame, words: DataFrame) -> DataFrame:
     joined = base.join(lists, "_row", "left")
     kw = F.transform(F.coalesce(F.col("_kw"), F.array().cast("array<struct<_pos:int,word:string>>")),
                      lambda s: tag(F.concat(F.lit("K"), s["word"])))
-    return joined.select("sessionid", F.concat("_head", kw, "_tail").alias("tags"))
+    return joined.select(*keep, F.concat("_head", kw, "_tail").alias("tags"))
 
 
 # --- aggregated tag rows for profiles ---------------------------------------

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import apps, identity, ingest, places, reports, tags
+from adlens.operators import approx, apps, identity, ingest, logsql, places, reports, tags
 from adlens.sources import geo
+from adlens.streaming import messages
 from adlens.sources.tables import read_events, read_table
 
 
@@ -242,3 +243,109 @@ def poi_area_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def poi_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return places.poi_type_counts(_responses(spark, base_dir))
+
+
+# --- approximate reports, SQL, profile table --------------------------------
+
+def approx_distinct_devices_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_devices(_events(spark, base_dir), ["provincename", "cityname"])
+
+
+def approx_distinct_devices_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_distinct_devices(_events(spark, base_dir), ["appid"])
+
+
+def approx_winprice_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.approx_winprice_quantiles(_events(spark, base_dir), "storeurl")
+
+
+def sql_over_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The example statement (per request mode counts) over the log view."""
+    return logsql.sql_over_log(_events(spark, base_dir), logsql.REQUEST_MODE_SUMMARY_SQL)
+
+
+PROFILE_SCHEMA = "component string, tag string, weight bigint, day string"
+
+
+def latest_request_day(events: DataFrame):
+    """The last calendar day with a well-formed request time, as text."""
+    from pyspark.sql import functions as F
+    return events.agg(F.date_format(F.max(reports.request_hour()), "yyyy-MM-dd")).first()[0]
+
+
+def daily_profile_write(spark: SparkSession, base_dir: str, day: str | None = None,
+                        table_path: str | None = None) -> DataFrame:
+    """Write unified profiles as one day of the day-partitioned profile table.
+
+    ``day`` defaults to the last request day in the log; ``table_path``
+    defaults to ``profile_table`` under the session's checkpoint folder.
+    Returns the rows now stored for that day.
+    """
+    from adlens.session import checkpoint_root
+    from adlens.sinks import read_day_partition, write_day_partition
+
+    events = _events(spark, base_dir)
+    day = day or latest_request_day(events) or "1970-01-01"
+    table_path = table_path or f"{checkpoint_root(spark).rstrip('/')}/profile_table"
+    profiles = identity.unified_profiles(events, _dictionary(spark, base_dir),
+                                         _stop_words(spark, base_dir), _cache(spark, base_dir))
+    write_day_partition(profiles, table_path, day)
+    return read_day_partition(spark, table_path, PROFILE_SCHEMA, day)
+
+
+# --- streams ------------------------------------------------------------------
+
+def _delivered(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Consume the message table as a stream into a fresh exactly-once sink."""
+    from adlens.session import work_path
+
+    run = work_path(spark, "messages")
+    stream = messages.replay_stream(spark, base_dir, "log_messages.parquet")
+    messages.deliver_messages(stream, f"{run}/delivered", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(messages.MESSAGE_SCHEMA).parquet(f"{run}/delivered")
+
+
+def stream_echo(spark: SparkSession, base_dir: str) -> DataFrame:
+    return messages.echo(_delivered(spark, base_dir))
+
+
+def stream_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return messages.positions(_delivered(spark, base_dir))
+
+
+def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return messages.first_copies(_delivered(spark, base_dir))
+
+
+_FUNNEL_COLUMNS = ("raw_requests bigint, valid_requests bigint, ad_requests bigint, impressions bigint, "
+                   "clicks bigint, bids bigint, wins bigint, spend double, cost double")
+
+
+def _stream_report(spark: SparkSession, base_dir: str, keys: list, key_schema: str) -> DataFrame:
+    from adlens.session import work_path
+
+    run = work_path(spark, "stream-funnel")
+    stream = messages.replay_stream(spark, base_dir, "log_messages.parquet")
+    messages.stream_funnel(stream, keys, f"{run}/report", f"{run}/checkpoint").awaitTermination()
+    return messages.latest_batch(spark, f"{run}/report", f"{key_schema}, {_FUNNEL_COLUMNS}")
+
+
+def stream_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream_report(spark, base_dir, reports.REGION_KEYS,
+                          "provincename string, cityname string")
+
+
+def stream_hourly_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _stream_report(spark, base_dir, [reports.request_hour().alias("hour")], "hour timestamp_ntz")
+
+
+def stream_event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    from adlens.session import work_path
+
+    run = work_path(spark, "stream-tags")
+    stream = messages.replay_stream(spark, base_dir, "log_messages.parquet")
+    messages.stream_event_tags(stream, _dictionary(spark, base_dir), _stop_words(spark, base_dir),
+                               f"{run}/tags", f"{run}/checkpoint").awaitTermination()
+    return messages.all_batches(
+        spark, f"{run}/tags",
+        "topic string, partition int, offset bigint, tags array<struct<tag:string,weight:int>>")
