@@ -58,3 +58,21 @@ def primary_user_id() -> Column:
 def all_user_ids() -> Column:
     """Every usable ID with its list prefix, in priority order (may be empty)."""
     return F.array_compact(F.array(*[_keyed(c, p) for c, p in ALL_ID_PREFIXES]))
+
+
+def _keyed_sql(column: str, prefix: str) -> str:
+    from adlens.functions.text import not_blank_sql
+    return f"CASE WHEN {not_blank_sql(column)} THEN '{prefix}: ' || {column} END"
+
+
+def has_device_id_sql() -> str:
+    return "(" + " OR ".join(f"coalesce({c} <> '', false)" for c in ID_COLUMNS) + ")"
+
+
+def primary_user_id_sql() -> str:
+    return "coalesce(" + ", ".join(_keyed_sql(c, p) for c, p in PRIMARY_ID_PREFIXES) + ")"
+
+
+def all_user_ids_sql() -> str:
+    items = ", ".join(_keyed_sql(c, p) for c, p in ALL_ID_PREFIXES)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"

@@ -70,3 +70,24 @@ def field_ok(text, kind: str) -> Column:
         return F.lit(True)
     ok = int_text_ok(t) if kind == "int" else double_text_ok(t)
     return (t == "") | ok
+
+
+# --- the same rules as SQL text (RE2 regular expressions) -------------------
+
+SQL_DOUBLE_BODY = r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
+
+
+def int_sql(x: str) -> str:
+    return f"coalesce(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END, 0)"
+
+
+def trim_sql(x: str) -> str:
+    return rf"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+def double_sql(x: str) -> str:
+    t = trim_sql(x)
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({t}, '{SQL_DOUBLE_BODY}') "
+        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
+    )

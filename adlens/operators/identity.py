@@ -174,3 +174,85 @@ def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataF
 
 def first_id(col: Column) -> Column:
     return F.get(col, 0)
+
+
+# --- the same results as SQL (view bid_events; components by recursion) ----
+
+def _ids_sql() -> str:
+    from adlens.functions.ids import all_user_ids_sql
+    return f"SELECT *, {all_user_ids_sql()} AS user_ids FROM bid_events"
+
+
+IDENTITY_GRAPH_EDGES_SQL = f"""
+SELECT DISTINCT user_ids[1] AS src, unnest(user_ids) AS dst
+FROM ({_ids_sql()}) WHERE len(user_ids) > 0
+"""
+
+DEVICE_COMPONENTS_SQL = f"""
+WITH RECURSIVE edges AS ({IDENTITY_GRAPH_EDGES_SQL}),
+links AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(id, r) AS (SELECT a, a FROM links UNION SELECT reach.id, links.b FROM reach JOIN links ON reach.r = links.a)
+SELECT id, min(r) AS component FROM reach GROUP BY id
+"""
+
+COMPONENT_MEMBERS_SQL = f"""
+WITH comps AS ({DEVICE_COMPONENTS_SQL}),
+firsts AS (SELECT user_ids[1] AS id, count(*) AS n FROM ({_ids_sql()}) WHERE len(user_ids) > 0 GROUP BY 1)
+SELECT c.component, list_sort(list(c.id)) AS members, CAST(coalesce(sum(f.n), 0) AS BIGINT) AS n_events
+FROM comps c LEFT JOIN firsts f ON f.id = c.id
+GROUP BY c.component
+"""
+
+OVERLOADED_IDS_SQL = f"""
+WITH ids AS (SELECT list_distinct(user_ids) AS u, user_ids FROM ({_ids_sql()}) WHERE len(user_ids) > 0),
+singles AS (SELECT unnest(u) AS id, user_ids FROM ids),
+rows_per AS (SELECT id, CAST(count(*) AS BIGINT) AS n_rows FROM singles GROUP BY id),
+pairs AS (SELECT DISTINCT id, unnest(user_ids) AS other FROM singles),
+linked AS (SELECT id, CAST(count(*) AS BIGINT) AS n_linked FROM pairs WHERE id <> other GROUP BY id)
+SELECT r.id, r.n_rows, l.n_linked FROM rows_per r JOIN linked l ON r.id = l.id WHERE l.n_linked >= 50
+"""
+
+
+def _profile_rows_sql(key: str) -> str:
+    """(key, tag, weight) per tag occurrence: event tags without the channel
+    tag plus the usable cached area names of the event's cell."""
+    from adlens.functions.geohash import geohash_sql
+    from adlens.functions.ids import all_user_ids_sql
+    from adlens.functions.parse import double_sql
+    from adlens.functions.text import not_blank_sql
+    from adlens.operators.apps import RESOLVED_APP_SQL
+    from adlens.operators.tags import _STOPS_SQL, tag_array_sql
+
+    lon, lat = double_sql('"long"'), double_sql("lat")
+    base = (f"SELECT *, {all_user_ids_sql()} AS user_ids, {lon} AS _lon, {lat} AS _lat "
+            f"FROM ({RESOLVED_APP_SQL})")
+    located = (f"SELECT *, CASE WHEN NOT isnan(_lon) AND NOT isnan(_lat) AND _lon BETWEEN 73 AND 135 "
+               f"AND _lat BETWEEN 3 AND 54 THEN {geohash_sql('_lat', '_lon')} END AS _cell FROM ({base}) "
+               f"WHERE len(user_ids) > 0")
+    tags = tag_array_sql(["ad_slot", "app", "device", "keywords", "region"])
+    tag_rows = f"SELECT {key} AS key, unnest({tags}, recursive := true) FROM ({located}), {_STOPS_SQL}"
+    area_rows = (f"SELECT {key} AS key, unnest(list_filter(c.areas, lambda x: {not_blank_sql('x')})) AS tag, 1 AS weight "
+                 f"FROM ({located}) l JOIN area_cache c ON c.cell = l._cell")
+    return f"SELECT key, tag, weight FROM ({tag_rows}) UNION ALL SELECT key, tag, weight FROM ({area_rows})"
+
+
+ID_LIST_TAG_TOTALS_SQL = f"""
+SELECT key AS user_ids, tag, CAST(sum(weight) AS BIGINT) AS weight
+FROM ({_profile_rows_sql('user_ids')}) GROUP BY key, tag
+"""
+
+UNIFIED_PROFILES_SQL = f"""
+WITH comps AS ({DEVICE_COMPONENTS_SQL}),
+per_first AS ({_profile_rows_sql('user_ids[1]')})
+SELECT c.component, p.tag, CAST(sum(p.weight) AS BIGINT) AS weight
+FROM per_first p JOIN comps c ON c.id = p.key GROUP BY c.component, p.tag
+"""
+
+
+def _id_key_sql() -> tuple[str, str]:
+    from adlens.functions.ids import all_user_ids_sql, primary_user_id_sql
+    return (f"SELECT sessionid, {primary_user_id_sql()} AS user_id FROM bid_events",
+            f"SELECT sessionid, {all_user_ids_sql()} AS user_ids FROM bid_events")
+
+
+PRIMARY_USER_ID_SQL, ALL_USER_IDS_SQL = _id_key_sql()

@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.parse import field_ok, parse_double, parse_int
+from adlens.functions.parse import (
+    SQL_DOUBLE_BODY, double_sql, field_ok, int_sql, parse_double, parse_int, trim_sql,
+)
 from adlens.schema import LOG_FIELDS, N_FIELDS
 
 _FIELDS = "_fields"
@@ -99,25 +101,10 @@ def collector_file_audit(lines: DataFrame) -> DataFrame:
 
 # --- the same rules as SQL over a view named raw_log_lines -----------------
 
-def _sql_int(x: str) -> str:
-    return f"coalesce(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END, 0)"
-
-
-_SQL_DOUBLE_BODY = (
-    r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"
-)
-
-
-def _sql_trim(x: str) -> str:
-    return rf"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-
-
-def _sql_double(x: str) -> str:
-    t = _sql_trim(x)
-    return (
-        f"coalesce(CASE WHEN regexp_full_match({t}, '{_SQL_DOUBLE_BODY}') "
-        f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
-    )
+_sql_int = int_sql
+_sql_double = double_sql
+_sql_trim = trim_sql
+_SQL_DOUBLE_BODY = SQL_DOUBLE_BODY
 
 
 def _sql_ok(x: str, kind: str) -> str:
@@ -139,7 +126,15 @@ def _sql_typed_select() -> str:
 _SQL_SPLIT = "SELECT file_name, line_no, line, string_split(line, ',') AS f FROM raw_log_lines"
 _SQL_KEPT = "len(f) >= 85 AND length(line) >= 85"
 
-INGEST_RAW_LOG_SQL = f"SELECT\n  {_sql_typed_select()}\nFROM ({_SQL_SPLIT}) WHERE {_SQL_KEPT}"
+
+def ingest_sql(table: str, line_col: str, keep: list[str] | None = None) -> str:
+    """Typed events from SQL ``table``'s ``line_col`` (extra ``keep`` columns first)."""
+    extra = "".join(f"{k}, " for k in keep or [])
+    split = f"SELECT *, {line_col} AS line, string_split({line_col}, ',') AS f FROM {table}"
+    return f"SELECT {extra}\n  {_sql_typed_select()}\nFROM ({split}) WHERE {_SQL_KEPT}"
+
+
+INGEST_RAW_LOG_SQL = ingest_sql("raw_log_lines", "line")
 
 _SQL_BAD = " OR ".join(
     f"NOT {_sql_ok(f'f[{i + 1}]', kind)}" for i, (_, kind) in enumerate(LOG_FIELDS) if kind != "string"

@@ -116,3 +116,53 @@ def poi_type_counts(responses: DataFrame) -> DataFrame:
     pois = geo.poi_rows(responses).where(F.col("type").isNotNull())
     tokens = pois.select(F.explode(java_split_drop_trailing(F.col("type"), ";")).alias("type"))
     return tokens.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
+
+
+# --- the same results as SQL (views bid_events, area_cache, geo_responses) --
+
+def _located_sql() -> str:
+    from adlens.functions.geohash import geohash_sql
+    from adlens.functions.parse import double_sql
+    long_col = '"long"'
+    pts = f"SELECT sessionid, {double_sql(long_col)} AS lon, {double_sql('lat')} AS lat FROM bid_events"
+    return (f"SELECT sessionid, lon, lat, {geohash_sql('lat', 'lon')} AS cell FROM ({pts}) "
+            f"WHERE NOT isnan(lon) AND NOT isnan(lat) AND lon BETWEEN 73 AND 135 AND lat BETWEEN 3 AND 54")
+
+
+def _usable_names_sql(col: str) -> str:
+    from adlens.functions.text import not_blank_sql
+    return f"list_filter({col}, lambda x: {not_blank_sql('x')})"
+
+
+EVENT_CELLS_SQL = _located_sql()
+CELL_TRAFFIC_SQL = f"SELECT cell, CAST(count(*) AS BIGINT) AS n_events FROM ({EVENT_CELLS_SQL}) GROUP BY cell"
+AREA_ENRICHMENT_SQL = f"""
+SELECT e.sessionid, e.cell,
+  CASE WHEN c.cell IS NOT NULL THEN coalesce({_usable_names_sql('c.areas')}, CAST([] AS VARCHAR[])) END AS areas
+FROM ({EVENT_CELLS_SQL}) e LEFT JOIN area_cache c ON c.cell = e.cell
+"""
+CELLS_TO_RESOLVE_SQL = f"""
+SELECT t.cell, t.n_events FROM ({CELL_TRAFFIC_SQL}) t LEFT JOIN area_cache c ON c.cell = t.cell
+WHERE coalesce(len({_usable_names_sql('c.areas')}), 0) = 0
+"""
+AREA_TAG_COUNTS_SQL = f"""
+SELECT tag, CAST(sum(n_events) AS BIGINT) AS weight FROM (
+  SELECT t.n_events, unnest({_usable_names_sql('c.areas')}) AS tag
+  FROM ({CELL_TRAFFIC_SQL}) t JOIN area_cache c ON c.cell = t.cell
+) GROUP BY tag
+"""
+
+
+def _refresh_sql() -> str:
+    from adlens.sources.geo import RESPONSE_AREAS_ALL_SQL
+    best = (f"SELECT cell, arg_min(areas, (long, lat, response_id)) AS areas FROM ({RESPONSE_AREAS_ALL_SQL}) "
+            f"WHERE len(areas) > 0 GROUP BY cell")
+    return f"""
+WITH todo AS (SELECT cell FROM ({CELLS_TO_RESOLVE_SQL})), best AS ({best})
+SELECT c.cell, c.areas FROM area_cache c WHERE c.cell NOT IN (SELECT cell FROM todo)
+UNION ALL
+SELECT t.cell, coalesce(b.areas, CAST([] AS VARCHAR[])) FROM todo t LEFT JOIN best b ON b.cell = t.cell
+"""
+
+
+AREA_CACHE_REFRESH_SQL = _refresh_sql()

@@ -310,3 +310,80 @@ def custom_tagging(events: DataFrame, taggers: list[Tagger] | list[str],
     """
     chosen = [TAGGERS[t] if isinstance(t, str) else t for t in taggers]
     return tag_rows(events, chosen, list(keep))
+
+
+# --- the same tags as SQL (views bid_events, app_catalog_lines, stop_words) --
+
+def _sql_tags() -> dict[str, str]:
+    from adlens.functions.text import not_blank_sql
+
+    def lst(items: str) -> str:
+        return f"CAST([{items}] AS STRUCT(tag VARCHAR, weight INTEGER)[])"
+
+    def st(text: str, w) -> str:
+        return f"{{'tag': {text}, 'weight': CAST({w} AS INTEGER)}}"
+
+    def coded(col: str, table, fallback) -> str:
+        whens = " ".join(f"WHEN {v} THEN {lst(st(repr(t), w))}" for v, t, w in table)
+        other = lst(st(repr(fallback[0]), fallback[1])) if fallback else lst("")
+        return f"CASE coalesce({col}, 0) {whens} ELSE {other} END"
+
+    slot = coalesce_slot = "coalesce(adspacetype, 0)"
+    ad_slot = (
+        f"list_concat(CASE WHEN {slot} > 0 THEN {lst(st(f'printf(\'LC%02d\', {coalesce_slot})', 1))} "
+        f"ELSE {lst('')} END, CASE WHEN {not_blank_sql('adspacetypename')} "
+        f"THEN {lst(st('\'LN\' || adspacetypename', 1))} ELSE {lst('')} END)"
+    )
+    channel = lst(st("'CN' || CAST(coalesce(adplatformproviderid, 0) AS VARCHAR)", 1))
+    app = f"CASE WHEN app IS NOT NULL THEN {lst(st('\'APP\' || app', 1))} ELSE {lst('')} END"
+    device = (f"list_concat({coded('client', OS_TAGS, OS_FALLBACK)}, "
+              f"{coded('networkmannerid', NETWORK_TAGS, NETWORK_FALLBACK)}, "
+              f"{coded('ispid', CARRIER_TAGS, CARRIER_FALLBACK)})")
+    u16 = "(length(w) + length(regexp_replace(w, '[^\\x{10000}-\\x{10FFFF}]', '', 'g')))"
+    pieces = f"list_filter(string_split(coalesce(keywords, ''), '|'), lambda w: {u16} BETWEEN 3 AND 8)"
+    keywords = (f"list_transform(list_filter({pieces}, lambda w: NOT list_contains(_stops, w)), "
+                f"lambda w: {st('\'K\' || w', 1)})")
+    region = lst(st("'ZP' || coalesce(provincename, '')", 1) + ", " + st("'ZC' || coalesce(cityname, '')", 1))
+    return {"ad_slot": ad_slot, "channel": channel, "app": app, "device": device,
+            "keywords": keywords, "region": region, "pieces": pieces}
+
+
+_T = _sql_tags()
+_STOPS_SQL = "(SELECT coalesce(list(word), []) AS _stops FROM (SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL))"
+
+
+def _resolved_sql() -> str:
+    from adlens.operators.apps import RESOLVED_APP_SQL
+    return RESOLVED_APP_SQL
+
+
+def tag_array_sql(parts: list[str]) -> str:
+    if len(parts) == 1:
+        return _T[parts[0]]
+    return "list_concat(" + ", ".join(_T[p] for p in parts) + ")"
+
+
+def tag_counts_sql(parts: list[str]) -> str:
+    return (f"SELECT t.tag AS tag, CAST(sum(t.weight) AS BIGINT) AS weight FROM "
+            f"(SELECT unnest({tag_array_sql(parts)}) AS t FROM ({_resolved_sql()}), {_STOPS_SQL}) "
+            f"GROUP BY t.tag")
+
+
+def event_tags_sql(source: str | None = None, keep: str = "sessionid") -> str:
+    from adlens.functions.ids import has_device_id_sql
+    src = source or _resolved_sql()
+    return (f"SELECT {keep}, {tag_array_sql(['ad_slot', 'channel', 'app', 'device', 'keywords', 'region'])} "
+            f"AS tags FROM ({src}), {_STOPS_SQL} WHERE {has_device_id_sql()}")
+
+
+EVENT_TAGS_SQL = event_tags_sql()
+AD_SLOT_TAG_COUNTS_SQL = tag_counts_sql(["ad_slot"])
+CHANNEL_TAG_COUNTS_SQL = tag_counts_sql(["channel"])
+APP_TAG_COUNTS_SQL = tag_counts_sql(["app"])
+DEVICE_TAG_COUNTS_SQL = tag_counts_sql(["device"])
+KEYWORD_TAG_COUNTS_SQL = tag_counts_sql(["keywords"])
+REGION_TAG_COUNTS_SQL = tag_counts_sql(["region"])
+TOP_KEYWORD_TAGS_SQL = f"""
+SELECT tag, weight, CAST(row_number() OVER (ORDER BY weight DESC, tag ASC) AS INTEGER) AS rank
+FROM ({KEYWORD_TAG_COUNTS_SQL}) ORDER BY weight DESC, tag ASC LIMIT 100
+"""

@@ -184,3 +184,48 @@ def all_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
         return spark.read.parquet(out).drop("batch_id")
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+# --- final results as SQL over a view named log_messages --------------------
+
+def _stream_sql() -> dict[str, str]:
+    from adlens.operators.funnel import funnel_sql
+    from adlens.operators.ingest import ingest_sql
+    from adlens.operators.tags import event_tags_sql
+
+    typed = ingest_sql("log_messages", "value", keep=["topic", "partition", "\"offset\""])
+    hour = ("CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+            "THEN CAST(date_trunc('hour', try_strptime(requestdate, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) END")
+    resolved = (f"SELECT t.*, CASE WHEN {_nb('t.appname')} THEN t.appname WHEN {_nb('t.appid')} "
+                f"THEN coalesce(d.appname, t.appid) END AS app FROM ({typed}) t "
+                f"LEFT JOIN ({_dictionary_sql()}) d ON t.appid = d.appid")
+    return {
+        "echo": "SELECT topic, partition, \"offset\", value FROM log_messages",
+        "positions": ("SELECT topic, partition, max(\"offset\") + 1 AS next_offset, "
+                      "CAST(count(*) AS BIGINT) AS messages FROM log_messages GROUP BY topic, partition"),
+        "dedup": ("SELECT topic, partition, \"offset\", msg_key, value, produced_at FROM ("
+                  "SELECT *, row_number() OVER (PARTITION BY msg_key, value "
+                  "ORDER BY produced_at, partition, \"offset\") AS rn FROM log_messages) WHERE rn = 1"),
+        "region": funnel_sql("provincename, cityname", "provincename, cityname", table=f"({typed})"),
+        "hourly": funnel_sql(f"{hour} AS hour", "1", table=f"({typed})"),
+        "tags": event_tags_sql(resolved, keep="topic, partition, \"offset\""),
+    }
+
+
+def _nb(c: str) -> str:
+    from adlens.functions.text import not_blank_sql
+    return not_blank_sql(c)
+
+
+def _dictionary_sql() -> str:
+    from adlens.operators.apps import APP_DICTIONARY_SQL
+    return APP_DICTIONARY_SQL
+
+
+_S = _stream_sql()
+STREAM_ECHO_SQL = _S["echo"]
+STREAM_POSITIONS_SQL = _S["positions"]
+STREAM_DEDUP_MESSAGES_SQL = _S["dedup"]
+STREAM_REGION_FUNNEL_SQL = _S["region"]
+STREAM_HOURLY_FUNNEL_SQL = _S["hourly"]
+STREAM_EVENT_TAGS_SQL = _S["tags"]
