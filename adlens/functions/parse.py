@@ -91,3 +91,48 @@ def double_sql(x: str) -> str:
         f"coalesce(CASE WHEN regexp_full_match({t}, '{SQL_DOUBLE_BODY}') "
         f"THEN TRY_CAST(regexp_replace({t}, '[fFdD]$', '') AS DOUBLE) END, 0.0)"
     )
+
+
+# --- whole-line validation ----------------------------------------------------
+
+INT_MAX = 2**31 - 1
+
+
+def _not_above(limit: str) -> str:
+    """Regex for digit strings (no leading zeros) whose value is <= ``limit``
+    and that have exactly ``len(limit)`` digits."""
+    alts = []
+    for i, d in enumerate(limit):
+        digit = int(d)
+        rest = len(limit) - i - 1
+        if digit > 0:
+            low = "0" if i > 0 else "1"
+            if digit - 1 >= int(low):
+                alts.append(f"{limit[:i]}[{low}-{digit - 1}][0-9]{{{rest}}}")
+    alts.append(limit)
+    return "|".join(alts)
+
+
+def int_field_regex() -> str:
+    """An optional 32-bit integer literal: sign, ASCII digits, leading zeros
+    allowed, value within [-2^31, 2^31 - 1] (derived from the limits)."""
+    top = str(INT_MAX)
+    small = f"[0-9]{{1,{len(top) - 1}}}"
+    pos = f"(?:{small}|{_not_above(top)})"
+    neg_edge = str(INT_MAX + 1)
+    return f"(?:\\+?0*{pos}|-0*(?:{pos}|{neg_edge}))?"
+
+
+def double_field_regex() -> str:
+    """An optional floating literal with edge controls and spaces around it."""
+    body = DOUBLE_PATTERN[len("\\A"):-len("\\z")]
+    return f"(?:[\\x00-\\x20]*{body}[\\x00-\\x20]*)?"
+
+
+def numbers_line_regex(kinds: list[str]) -> str:
+    """Regex matching a comma-separated line whose first ``len(kinds)``
+    fields are valid for their kinds (numbers parse or are empty); later
+    fields are free.  One pass over the line replaces a check per field."""
+    per = {"string": "[^,]*", "int": int_field_regex(), "double": double_field_regex()}
+    body = ",".join(per[k] for k in kinds)
+    return f"\\A{body}(?:,[\\s\\S]*)?\\z"

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.parse import (
-    SQL_DOUBLE_BODY, double_sql, field_ok, int_sql, parse_double, parse_int, trim_sql,
+    SQL_DOUBLE_BODY, double_sql, int_sql, numbers_line_regex, parse_double, parse_int, trim_sql,
 )
 from adlens.schema import LOG_FIELDS, N_FIELDS
 
@@ -27,22 +27,31 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",", -1)
 
 
-def line_kept(line: Column, fields: Column) -> Column:
-    """Ingest keeps a line with at least 85 fields and 85 characters."""
-    return (F.size(fields) >= N_FIELDS) & (F.length(line) >= N_FIELDS)
+def line_kept(line: Column, fields: Column | None = None) -> Column:
+    """Ingest keeps a line with at least 85 fields (84 commas) and 85 characters."""
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    return (commas >= N_FIELDS - 1) & (F.length(line) >= N_FIELDS)
+
+
+# One pattern checks every numeric field of a line at once.
+NUMBERS_OK = numbers_line_regex([kind for _, kind in LOG_FIELDS])
+
+
+def numbers_ok(line: Column) -> Column:
+    """True when each int and double field among the first 85 parses or is empty."""
+    return line.rlike(NUMBERS_OK)
 
 
 def typed_columns(fields: Column) -> list[Column]:
+    """The 85 typed columns; numbers go through the lenient parsers."""
     cols = []
     for i, (name, kind) in enumerate(LOG_FIELDS):
         raw = F.get(fields, i)
         if kind == "int":
-            value = parse_int(raw)
+            raw = parse_int(raw)
         elif kind == "double":
-            value = parse_double(raw)
-        else:
-            value = raw
-        cols.append(value.alias(name))
+            raw = parse_double(raw)
+        cols.append(raw.alias(name))
     return cols
 
 
@@ -55,25 +64,21 @@ def ingest_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | Non
     keep = keep or []
     split = lines.select(*[F.col(k) for k in keep], F.col(line_col).alias("_line"),
                          split_fields(F.col(line_col)).alias(_FIELDS))
-    kept = split.where(line_kept(F.col("_line"), F.col(_FIELDS)))
+    kept = split.where(line_kept(F.col("_line")))
     return kept.select(*[F.col(k) for k in keep], *typed_columns(F.col(_FIELDS)))
 
 
-def _bad_number(fields: Column) -> Column:
-    checks = [~field_ok(F.get(fields, i), kind)
-              for i, (_, kind) in enumerate(LOG_FIELDS) if kind != "string"]
-    return F.greatest(*checks)
+def line_reason(line: Column) -> Column:
+    """'too_short' (dropped), 'bad_number' (kept, some number zeroed) or NULL."""
+    return (
+        F.when(~line_kept(line), F.lit("too_short"))
+        .when(~numbers_ok(line), F.lit("bad_number"))
+    )
 
 
 def line_reasons(lines: DataFrame) -> DataFrame:
-    """Every raw line with ``reason``: 'too_short', 'bad_number' or NULL (clean)."""
-    fields = split_fields(F.col("line"))
-    with_fields = lines.select("file_name", "line_no", "line", fields.alias(_FIELDS))
-    reason = (
-        F.when(~line_kept(F.col("line"), F.col(_FIELDS)), F.lit("too_short"))
-        .when(_bad_number(F.col(_FIELDS)), F.lit("bad_number"))
-    )
-    return with_fields.select("file_name", "line_no", "line", reason.alias("reason"))
+    """Every raw line with its ``reason`` (NULL for clean lines)."""
+    return lines.select("file_name", "line_no", "line", line_reason(F.col("line")).alias("reason"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
