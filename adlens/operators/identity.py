@@ -9,8 +9,9 @@ of rounds grows with the logarithm of the component size rather than with
 its diameter, and no node's neighbour list is ever gathered in one place —
 minima are computed by aggregation, so a placeholder ID linked to millions
 of devices costs partial aggregates, not one giant task.  Each round's edges
-are checkpointed to the session's checkpoint folder, so lineage stays short
-and a lost executor re-reads the last round instead of recomputing all.
+are checkpointed (one pass that computes and saves them) to the session's
+checkpoint folder, so lineage stays short and a lost executor re-reads the
+last round instead of recomputing all.
 
 Components are labelled by their smallest ID (code-point order).
 """
@@ -87,7 +88,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     Raises when the rounds do not converge within ``max_rounds``.
     """
     checkpoint_root(edges.sparkSession)
-    e = _canonical(edges, src, dst).checkpoint()
+    e = _small_star(_large_star(_canonical(edges, src, dst))).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
