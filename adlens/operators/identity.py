@@ -257,3 +257,21 @@ def _id_key_sql() -> tuple[str, str]:
 
 
 PRIMARY_USER_ID_SQL, ALL_USER_IDS_SQL = _id_key_sql()
+
+
+def component_attributes(vertices: DataFrame, edges: DataFrame, id_col: str = "id",
+                         src: str = "src", dst: str = "dst") -> DataFrame:
+    """Group any vertex table by connected component.
+
+    ``vertices`` has an ``id_col`` and attribute columns; ``edges`` has
+    ``src`` and ``dst``.  Returns ``(component, members)`` where members is
+    the sorted list of each vertex's row as a struct.  IDs are compared as
+    text (cast them to zero-padded strings for numeric order).
+    """
+    ids = vertices.select(F.col(id_col).cast("string").alias("id"))
+    e = edges.select(F.col(src).cast("string").alias("src"), F.col(dst).cast("string").alias("dst"))
+    comps = connected_components(e, ids).withColumnRenamed("id", "_cid")
+    attrs = vertices.withColumn("_vid", F.col(id_col).cast("string"))
+    joined = attrs.join(comps, attrs["_vid"] == comps["_cid"]).drop("_vid", "_cid")
+    rows = F.struct(*[F.col(c) for c in vertices.columns])
+    return joined.groupBy("component").agg(F.array_sort(F.collect_list(rows)).alias("members"))

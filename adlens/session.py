@@ -79,3 +79,22 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -
     if size <= max_bytes:
         return F.broadcast(df), True
     return df, False
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Suggested session settings for a job reading ``input_bytes``.
+
+    Scan splits and shuffle partitions are sized so one task handles about
+    ``partition_bytes``; adaptive execution then coalesces small partitions,
+    splits skewed join partitions and turns joins with a small measured side
+    into broadcasts.  Apply them when building the session, not per query.
+    """
+    shuffle = max(8, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+    }

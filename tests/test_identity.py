@@ -90,3 +90,14 @@ def test_profile_weight_is_conserved(spark, sf001):
     a = identity.id_list_tag_totals(events, *args).groupBy("tag").agg(F.sum("weight").alias("w"))
     b = identity.unified_profiles(events, *args).groupBy("tag").agg(F.sum("weight").alias("w"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_component_attributes_fixture(spark):
+    ages = {1: 35, 2: 34, 6: 31, 9: 30, 133: 30, 138: 36, 16: 35, 44: 27, 21: 28, 5: 60, 7: 55, 158: 55}
+    vertices = spark.createDataFrame([(f"{i:03d}", f"v{i}", a) for i, a in ages.items()], "id string, name string, age int")
+    pairs = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (44, 138), (21, 138), (5, 158), (7, 158)]
+    edges = spark.createDataFrame([(f"{a:03d}", f"{b:03d}", 0) for a, b in pairs], "src string, dst string, attr int")
+    out = {r["component"]: [m["name"] for m in r["members"]]
+           for r in identity.component_attributes(vertices, edges).collect()}
+    assert out == {"001": ["v1", "v2", "v6", "v9", "v16", "v21", "v44", "v133", "v138"],
+                   "005": ["v5", "v7", "v158"]}
