@@ -136,6 +136,7 @@ def tag_counts(events: DataFrame, taggers: list[Tagger]) -> DataFrame:
 
 # Largest stop list inlined into each task as one array value.
 INLINE_STOP_BYTES = 64 * 1024 * 1024
+INLINE_STOP_ROWS = 2_000_000
 
 
 def event_tags(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
@@ -152,8 +153,8 @@ def event_tags(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
 
     tagged = resolve_app(events.where(has_device_id()), dictionary)
     words = stop_word_set(stop_words)
-    _, size = estimated_bytes(words)
-    if size <= inline_stop_bytes:
+    n, size = estimated_bytes(words, INLINE_STOP_ROWS)
+    if n <= INLINE_STOP_ROWS and size <= inline_stop_bytes:
         stops = words.agg(F.collect_list("word")).scalar()
         tagged = tagged.withColumn("_stops", stops)
         tags = F.concat(ad_slot_tags(), channel_tags(), app_tags(), device_tags(),

@@ -44,68 +44,84 @@ def raw_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- reports ----------------------------------------------------------------
 
 def region_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per (province, city), NULL and '' each a group."""
     return reports.region_volume(_events(spark, base_dir))
 
 
 def region_volume_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 first regions of the volume report in (province, city) order, NULL first."""
     return reports.region_volume_preview(_events(spark, base_dir), 20)
 
 
 def region_funnel_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-city funnel with the strict rules."""
     return reports.region_funnel(_events(spark, base_dir), "strict")
 
 
 def region_funnel_threshold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-city funnel with the threshold (processnode >=) rules of the SQL report."""
     return reports.region_funnel(_events(spark, base_dir), "threshold")
 
 
 def carrier_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per carrier; an unknown name falls back to the carrier code."""
     return reports.carrier_funnel(_events(spark, base_dir))
 
 
 def network_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per network type; an unknown name falls back to the network code."""
     return reports.network_funnel(_events(spark, base_dir))
 
 
 def device_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per device class (phone, tablet, other)."""
     return reports.device_funnel(_events(spark, base_dir))
 
 
 def os_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per operating system read from the device-type code, as the historical report does."""
     return reports.os_funnel(_events(spark, base_dir), "devicetype")
 
 
 def os_funnel_by_client(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per operating system read from the client code."""
     return reports.os_funnel(_events(spark, base_dir), "client")
 
 
 def media_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per app name exactly as logged."""
     return reports.media_funnel(_events(spark, base_dir))
 
 
 def channel_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per store URL."""
     return reports.channel_funnel(_events(spark, base_dir))
 
 
 def hourly_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per hour of well-formed request time (NULL hour for the rest)."""
     return reports.hourly_funnel(_events(spark, base_dir))
 
 
 def resolved_app_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strict funnel per app, blank names filled from the dictionary, then the app ID."""
     return reports.resolved_app_funnel(_events(spark, base_dir), _dictionary(spark, base_dir))
 
 
 # --- lookups ----------------------------------------------------------------
 
 def app_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One app name per app ID from the catalog lines; the latest line wins."""
     return _dictionary(spark, base_dir)
 
 
 def stop_word_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct stop words, compared exactly."""
     return apps.stop_word_set(read_table(spark, base_dir, "stop_words"))
 
 
 def app_name_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with its resolved app name."""
     return apps.app_name_resolution(_events(spark, base_dir), _dictionary(spark, base_dir))
 
 
@@ -124,39 +140,48 @@ def _responses(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- tags -------------------------------------------------------------------
 
 def event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered tag list of every event that carries a device ID."""
     return tags.event_tags(_events(spark, base_dir), _dictionary(spark, base_dir),
                            _stop_words(spark, base_dir))
 
 
 def ad_slot_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ad-slot tag counts over all events."""
     return tags.ad_slot_tag_counts(_events(spark, base_dir))
 
 
 def channel_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channel tag counts over all events."""
     return tags.channel_tag_counts(_events(spark, base_dir))
 
 
 def app_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """App tag counts over all events, names resolved through the dictionary."""
     return tags.app_tag_counts(_events(spark, base_dir), _dictionary(spark, base_dir))
 
 
 def device_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summed device tag weights (operating system, network, carrier)."""
     return tags.device_tag_counts(_events(spark, base_dir))
 
 
 def keyword_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword tag counts after length and stop-word filtering."""
     return tags.keyword_tag_counts(_events(spark, base_dir), _stop_words(spark, base_dir))
 
 
 def top_keyword_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 heaviest keyword tags, ranked."""
     return tags.top_keyword_tags(_events(spark, base_dir), _stop_words(spark, base_dir), 100)
 
 
 def region_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Province and city tag counts."""
     return tags.region_tag_counts(_events(spark, base_dir))
 
 
 def area_tag_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business-area tag counts of located events via the area cache."""
     return places.area_tag_counts(_events(spark, base_dir), _cache(spark, base_dir))
 
 
@@ -168,36 +193,44 @@ def custom_tagging(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- device identifiers -----------------------------------------------------
 
 def primary_user_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with its highest-priority device ID."""
     from adlens.functions.ids import primary_user_id as key
     return _events(spark, base_dir).select("sessionid", key().alias("user_id"))
 
 
 def all_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every event with all its device IDs in priority order."""
     return identity.with_user_ids(_events(spark, base_dir), ["sessionid"])
 
 
 def identity_graph_edges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct edges from each event's first ID to each of its IDs."""
     return identity.identity_graph_edges(_events(spark, base_dir))
 
 
 def device_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every device ID with its connected component (smallest member ID)."""
     return identity.device_components(_events(spark, base_dir))
 
 
 def component_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per component: sorted member IDs and the number of events."""
     return identity.component_members(_events(spark, base_dir))
 
 
 def overloaded_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """IDs linked to at least 50 other IDs, such as shared placeholder values."""
     return identity.overloaded_ids(_events(spark, base_dir), 50)
 
 
 def id_list_tag_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag weights per exact device-ID list, business-area tags included."""
     return identity.id_list_tag_totals(_events(spark, base_dir), _dictionary(spark, base_dir),
                                        _stop_words(spark, base_dir), _cache(spark, base_dir))
 
 
 def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag weights per identity component (one profile per connected set of IDs)."""
     return identity.unified_profiles(_events(spark, base_dir), _dictionary(spark, base_dir),
                                      _stop_words(spark, base_dir), _cache(spark, base_dir))
 
@@ -205,57 +238,70 @@ def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- places -----------------------------------------------------------------
 
 def event_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located events with parsed coordinates and their geohash cell."""
     return places.event_cells(_events(spark, base_dir))
 
 
 def cell_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located events per map cell."""
     return places.cell_traffic(_events(spark, base_dir))
 
 
 def area_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located events with the cached business areas of their cell."""
     return places.area_enrichment(_events(spark, base_dir), _cache(spark, base_dir))
 
 
 def cells_to_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cells of located events the area cache cannot answer, with traffic."""
     return places.cells_to_resolve(_events(spark, base_dir), _cache(spark, base_dir))
 
 
 def area_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The area cache with unanswerable cells filled from geocoder answers."""
     return places.area_cache_refresh(_events(spark, base_dir), _cache(spark, base_dir),
                                      _responses(spark, base_dir))
 
 
 def usable_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Geocoder answers that succeeded and carry a result document."""
     return geo.usable_responses(_responses(spark, base_dir))
 
 
 def response_areas(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Business-area names per usable answer, keyed by the queried point's cell."""
     return geo.response_areas(_responses(spark, base_dir))
 
 
 def poi_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of interest of usable answers, one row each."""
     return geo.poi_rows(_responses(spark, base_dir))
 
 
 def poi_area_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points of interest per business area within each answer."""
     return places.poi_area_counts(_responses(spark, base_dir))
 
 
 def poi_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-of-interest category tokens over all usable answers."""
     return places.poi_type_counts(_responses(spark, base_dir))
 
 
 # --- approximate reports, SQL, profile table --------------------------------
 
 def approx_distinct_devices_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct devices per (province, city)."""
     return approx.approx_distinct_devices(_events(spark, base_dir), ["provincename", "cityname"])
 
 
 def approx_distinct_devices_by_app(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct devices per app ID."""
     return approx.approx_distinct_devices(_events(spark, base_dir), ["appid"])
 
 
 def approx_winprice_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile winning price per store URL."""
     return approx.approx_winprice_quantiles(_events(spark, base_dir), "storeurl")
 
 
@@ -306,14 +352,17 @@ def _delivered(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_echo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every message of the topic, delivered exactly once through a checkpointed stream."""
     return messages.echo(_delivered(spark, base_dir))
 
 
 def stream_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next offset and messages read per topic partition after consuming the topic."""
     return messages.positions(_delivered(spark, base_dir))
 
 
 def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first copy of each message, producer retries removed."""
     return messages.first_copies(_delivered(spark, base_dir))
 
 
@@ -331,15 +380,18 @@ def _stream_report(spark: SparkSession, base_dir: str, keys: list, key_schema: s
 
 
 def stream_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-city funnel kept current from the message stream."""
     return _stream_report(spark, base_dir, reports.REGION_KEYS,
                           "provincename string, cityname string")
 
 
 def stream_hourly_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The hourly funnel kept current from the message stream, late messages included."""
     return _stream_report(spark, base_dir, [reports.request_hour().alias("hour")], "hour timestamp_ntz")
 
 
 def stream_event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag lists of identifiable messages, computed batch by batch from the stream."""
     from adlens.session import work_path
 
     run = work_path(spark, "stream-tags")

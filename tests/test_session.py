@@ -15,3 +15,11 @@ def test_bounded_broadcast(spark):
     _, hinted = bounded_broadcast(df, max_bytes=10**6)
     _, too_big = bounded_broadcast(df, max_bytes=1)
     assert hinted and not too_big
+
+
+def test_row_bound_stops_broadcast(spark):
+    df = spark.range(100).selectExpr("cast(id as string) as k")
+    _, hinted = bounded_broadcast(df, max_bytes=10**9, max_rows=10)
+    assert not hinted
+    n, _ = estimated_bytes(df, max_rows=10)
+    assert n == 11
