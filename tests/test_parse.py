@@ -59,6 +59,7 @@ def _line(values: dict) -> str:
 
 
 def test_ingest_cases(spark):
+    # Log lines made up for the test, including deliberately broken ones.
     good = _line({"sessionid": "s1", "requestmode": "+7", "winprice": " 12"})
     last_empty = _line({"sessionid": "s2"})[: -1]          # 85 fields, last one empty
     extra = _line({"sessionid": "s3"}) + ",extra"

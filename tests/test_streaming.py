@@ -23,6 +23,7 @@ def _write_messages(spark, folder, name, rows):
 
 
 def test_restart_neither_loses_nor_repeats(spark, scratch):
+    # Messages made up for the test.
     src = os.path.join(scratch, "topic")
     os.makedirs(src)
     _write_messages(spark, src, "b1", [("t-1", 0, 0, "k", "v0", TS), ("t-1", 0, 1, None, "v1", TS)])

@@ -8,6 +8,7 @@ from tests.helpers import catalog, empty_cache, make_events, words
 # App catalog: a renamed app (the later line wins) and a short line.
 CATALOG = ["x\tOld\tx\tx\ta1", "x\tMaps\tx\tx\ta1", "x\tShort"]
 
+# An event made up for the test; its device IDs are not real identifiers.
 EVENT = dict(imei="1", mac="m", adspacetype=3, adspacetypename="banner", adplatformproviderid=7,
              appname="", appid="a1", client=9, networkmannerid=3, ispid=9,
              keywords="ab|car|stop|car|ninechars", provincename="P", cityname="")
