@@ -55,7 +55,9 @@ def _large_star(e: DataFrame) -> DataFrame:
     low = low.select("u", F.least("u", "m").alias("m"))
     out = sym.where(F.col("v") > F.col("u")).join(low, "u").select(
         F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
+    # Duplicates are harmless here: the small-star step that always follows
+    # aggregates by node and deduplicates its own output.
+    return out
 
 
 def _small_star(e: DataFrame) -> DataFrame:
