@@ -209,8 +209,10 @@ def profile_tag_rows(events: DataFrame, key: Column, dictionary: DataFrame,
     """``(key, tag, weight)`` summed: event tags without the channel tag,
     plus one tag per usable cached business-area name of the event's cell.
 
-    One scan and one pre-aggregated shuffle of candidates; the dictionary,
-    stop words and area cache then meet only the summed rows.
+    One scan and one pre-aggregated shuffle of candidates; the summed rows
+    then pass three left joins (app names, stop words, area cache) whose
+    conditions include the candidate kind, so they stay on the one summed
+    stream instead of splitting it, and a final sum by (key, tag).
     """
     from adlens.functions.geohash import in_service_box, with_cell
     from adlens.functions.parse import parse_double
@@ -225,23 +227,26 @@ def profile_tag_rows(events: DataFrame, key: Column, dictionary: DataFrame,
     cands = celled.select("key", F.inline(_profile_candidates()))
     summed = cands.groupBy("key", "kind", "a", "b").agg(F.sum("weight").alias("weight"))
 
-    fixed = summed.where(F.col("kind") == "tag").select("key", F.col("a").alias("tag"), "weight")
-
-    apps_in = summed.where(F.col("kind") == "app").select(
-        "key", F.col("a").alias("appname"), F.col("b").alias("appid"), "weight")
-    app_rows = resolve_app(apps_in, dictionary).select(
-        "key", F.concat(F.lit("APP"), F.col("app")).alias("tag"), "weight")
-
-    stop_side, _ = bounded_broadcast(stop_word_set(stop_words).select(F.col("word").alias("a")))
-    kw_rows = (summed.where(F.col("kind") == "kw").join(stop_side, "a", "left_anti")
-               .select("key", F.concat(F.lit("K"), F.col("a")).alias("tag"), "weight"))
-
-    cache_side, _ = bounded_broadcast(cache.select(F.col("cell").alias("a"), "areas"))
-    area_rows = (summed.where(F.col("kind") == "cell").join(cache_side, "a", "inner")
-                 .select("key", F.explode(usable_names(F.col("areas"))).alias("tag"), "weight"))
-
-    union = fixed.unionByName(app_rows).unionByName(kw_rows).unionByName(area_rows)
-    return union.groupBy("key", "tag").agg(F.sum("weight").alias("weight"))
+    names, _ = bounded_broadcast(dictionary.select(F.col("appid").alias("_d_appid"),
+                                                   F.col("appname").alias("_d_name")))
+    stops, _ = bounded_broadcast(stop_word_set(stop_words).select(F.col("word").alias("_stop")))
+    cells, _ = bounded_broadcast(cache.select(F.col("cell").alias("_c_cell"), F.col("areas").alias("_c_areas")))
+    kind = F.col("kind")
+    j = summed.join(names, (kind == "app") & (F.col("b") == F.col("_d_appid")), "left")
+    j = j.join(stops, (kind == "kw") & (F.col("a") == F.col("_stop")), "left")
+    j = j.join(cells, (kind == "cell") & (F.col("a") == F.col("_c_cell")), "left")
+
+    app = F.when(not_blank("a"), F.col("a")).otherwise(F.coalesce(F.col("_d_name"), F.col("b")))
+    no_tags = F.array().cast("array<string>")
+    tags_of = (
+        F.when(kind == "tag", F.array(F.col("a")))
+        .when(kind == "app", F.array(F.concat(F.lit("APP"), app)))
+        .when(kind == "kw", F.when(F.col("_stop").isNull(), F.array(F.concat(F.lit("K"), F.col("a"))))
+              .otherwise(no_tags))
+        .otherwise(F.coalesce(usable_names(F.col("_c_areas")), no_tags))
+    )
+    rows = j.select("key", F.explode(tags_of).alias("tag"), "weight")
+    return rows.groupBy("key", "tag").agg(F.sum("weight").alias("weight"))
 
 
 # --- tag counts over all events ---------------------------------------------
