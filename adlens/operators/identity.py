@@ -31,10 +31,18 @@ def with_user_ids(events: DataFrame, keep: list[str] | None = None) -> DataFrame
     return events.select(*(keep or []), all_user_ids().alias("user_ids"))
 
 
+def edge_counts(events: DataFrame) -> DataFrame:
+    """``(src, dst, n)``: star edges from each list's first ID to each of its
+    IDs, with the number of events making the edge.  The self edge's ``n`` is
+    the number of events whose list starts with that ID."""
+    ids = with_user_ids(events).where(F.size("user_ids") > 0)
+    pairs = ids.select(F.get("user_ids", 0).alias("src"), F.explode("user_ids").alias("dst"))
+    return pairs.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+
+
 def identity_graph_edges(events: DataFrame) -> DataFrame:
     """Distinct ``(src, dst)``: first ID of each list to every ID, itself included."""
-    ids = with_user_ids(events).where(F.size("user_ids") > 0)
-    return ids.select(F.get("user_ids", 0).alias("src"), F.explode("user_ids").alias("dst")).distinct()
+    return edge_counts(events).select("src", "dst")
 
 
 def id_vertices(events: DataFrame) -> DataFrame:
@@ -86,11 +94,18 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(id, component)`` for every vertex; component = smallest ID.
 
-    ``vertices`` adds isolated IDs (they become their own component).
+    ``vertices`` adds isolated IDs (they become their own component), as do
+    self edges.  The input is read once: its canonical edges are checkpointed
+    and every later step, the final labelling included, starts from there.
+    The labelling itself is checkpointed too, so callers may reuse it.
     Raises when the rounds do not converge within ``max_rounds``.
     """
     checkpoint_root(edges.sparkSession)
-    e = _small_star(_large_star(_canonical(edges, src, dst))).checkpoint()
+    pairs = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v"))
+    if vertices is not None:
+        pairs = pairs.unionByName(vertices.select(F.col("id").alias("u"), F.col("id").alias("v")))
+    prepared = pairs.where(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
+    e = _small_star(_large_star(prepared.where(F.col("u") != F.col("v")))).checkpoint()
     for _ in range(max_rounds):
         if _is_star_forest(e):
             break
@@ -98,13 +113,9 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labelled = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
-    roots = e.select(F.col("v").alias("id")).distinct().select("id", F.col("id").alias("component"))
-    nodes = labelled.unionByName(roots)
-    everyone = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
-    if vertices is not None:
-        everyone = everyone.unionByName(vertices.select("id"))
-    alone = everyone.distinct().join(nodes, "id", "left_anti").select("id", F.col("id").alias("component"))
-    return nodes.unionByName(alone)
+    everyone = prepared.select(F.col("u").alias("id")).unionByName(prepared.select(F.col("v").alias("id")))
+    alone = everyone.distinct().join(labelled, "id", "left_anti").select("id", F.col("id").alias("component"))
+    return labelled.unionByName(alone).checkpoint()
 
 
 def device_components(events: DataFrame) -> DataFrame:
@@ -116,13 +127,14 @@ def device_components(events: DataFrame) -> DataFrame:
 def component_members(events: DataFrame) -> DataFrame:
     """Per component: sorted distinct member IDs and the number of events.
 
-    Events are counted through their first ID (all IDs of an event share a
+    One scan of the events gives the edge table with per-edge event counts;
+    events are counted through their first ID (all IDs of an event share a
     component).  The member list is the one per-component collection the
     report asks for; its size is the component's size.
     """
-    comps = device_components(events)
-    ids = with_user_ids(events).where(F.size("user_ids") > 0)
-    firsts = ids.groupBy(F.get("user_ids", 0).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    counted = edge_counts(events).checkpoint()
+    comps = connected_components(counted)
+    firsts = counted.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), "n")
     counts = firsts.join(comps, "id").groupBy("component").agg(F.sum("n").alias("n_events"))
     members = comps.groupBy("component").agg(F.array_sort(F.collect_list("id")).alias("members"))
     return members.join(counts, "component", "left").select(
@@ -132,20 +144,20 @@ def component_members(events: DataFrame) -> DataFrame:
 def overloaded_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
     """IDs sharing rows with at least ``min_linked`` distinct other IDs.
 
-    Pairs are formed only inside one event's list (at most 15 IDs, so at most
-    210 ordered pairs per event), deduplicated by a hash aggregate spread over
-    all pairs, then counted per ID with partial aggregation — a placeholder
-    ID with millions of partners never lands in one task as a list.
+    Pairs are formed only inside one event's list (at most 15 IDs, so at
+    most 225 pairs per event, self pairs included) and counted by a hash
+    aggregate spread over all pairs; per ID, the self pair's count is the
+    number of rows holding it and the other pairs are its distinct partners.
+    A placeholder ID with millions of partners never becomes one list.
     """
-    ids = with_user_ids(events).where(F.size("user_ids") > 0)
-    rows = ids.select(F.explode(F.array_distinct("user_ids")).alias("id")) \
-        .groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
-    pairs = ids.select(F.explode(F.array_distinct("user_ids")).alias("id"), "user_ids") \
-        .select("id", F.explode("user_ids").alias("other")) \
-        .where(F.col("id") != F.col("other")).distinct()
-    linked = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("n_linked"))
-    return rows.join(linked.where(F.col("n_linked") >= min_linked), "id").select(
-        "id", "n_rows", "n_linked")
+    ids = with_user_ids(events).where(F.size("user_ids") > 0) \
+        .select(F.array_distinct("user_ids").alias("l"))
+    pairs = ids.select(F.explode("l").alias("id"), "l").select("id", F.explode("l").alias("other"))
+    per_pair = pairs.groupBy("id", "other").agg(F.count(F.lit(1)).alias("n"))
+    per_id = per_pair.groupBy("id").agg(
+        F.sum(F.when(F.col("id") == F.col("other"), F.col("n"))).alias("n_rows"),
+        F.count_if(F.col("id") != F.col("other")).alias("n_linked"))
+    return per_id.where(F.col("n_linked") >= min_linked).select("id", "n_rows", "n_linked")
 
 
 def id_list_tag_totals(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,

@@ -95,13 +95,21 @@ def best_response_areas(responses: DataFrame) -> DataFrame:
 def area_cache_refresh(events: DataFrame, cache: DataFrame, responses: DataFrame) -> DataFrame:
     """The refreshed cache: cells the cache cannot answer take the best
     response's areas (or [] to retry later); every other cached cell keeps
-    its stored value.  Re-running on the result changes nothing."""
-    todo = cells_to_resolve(events, cache).select("cell")
-    best = best_response_areas(responses)
-    resolved = todo.join(best, "cell", "left").select(
-        "cell", F.coalesce(F.col("areas"), F.array().cast("array<string>")).alias("areas"))
-    kept = cache.join(todo, "cell", "left_anti").select("cell", "areas")
-    return kept.unionByName(resolved)
+    its stored value.  Re-running on the result changes nothing.
+
+    The events are reduced to their distinct cells once; one full outer join
+    with the cache decides each cell, and one left join brings the answers.
+    """
+    seen = located(events, keep=[]).select("cell").distinct().withColumn("_seen", F.lit(True))
+    stored = cache.select("cell", "areas", F.lit(True).alias("_cached"))
+    both = stored.join(seen, "cell", "full")
+    todo = F.coalesce(F.col("_seen"), F.lit(False)) & ~has_usable_name(F.col("areas"))
+    decided = both.select("cell", "areas", todo.alias("_todo"))
+    best = best_response_areas(responses).select("cell", F.col("areas").alias("_best"))
+    joined = decided.join(best, "cell", "left")
+    areas = F.when(F.col("_todo"), F.coalesce(F.col("_best"), F.array().cast("array<string>"))) \
+        .otherwise(F.col("areas"))
+    return joined.select("cell", areas.alias("areas"))
 
 
 def response_areas(responses: DataFrame) -> DataFrame:
