@@ -91,13 +91,14 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          src: str = "src", dst: str = "dst",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                         max_rounds: int = MAX_ROUNDS, reuse: bool = False) -> DataFrame:
     """``(id, component)`` for every vertex; component = smallest ID.
 
     ``vertices`` adds isolated IDs (they become their own component), as do
     self edges.  The input is read once: its canonical edges are checkpointed
     and every later step, the final labelling included, starts from there.
-    The labelling itself is checkpointed too, so callers may reuse it.
+    With ``reuse`` the labelling is checkpointed too, for callers that read
+    it more than once.
     Raises when the rounds do not converge within ``max_rounds``.
     """
     checkpoint_root(edges.sparkSession)
@@ -115,7 +116,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     labelled = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
     everyone = prepared.select(F.col("u").alias("id")).unionByName(prepared.select(F.col("v").alias("id")))
     alone = everyone.distinct().join(labelled, "id", "left_anti").select("id", F.col("id").alias("component"))
-    return labelled.unionByName(alone).checkpoint()
+    result = labelled.unionByName(alone)
+    return result.checkpoint() if reuse else result
 
 
 def device_components(events: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def component_members(events: DataFrame) -> DataFrame:
     report asks for; its size is the component's size.
     """
     counted = edge_counts(events).checkpoint()
-    comps = connected_components(counted)
+    comps = connected_components(counted, reuse=True)
     firsts = counted.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), "n")
     counts = firsts.join(comps, "id").groupBy("component").agg(F.sum("n").alias("n_events"))
     members = comps.groupBy("component").agg(F.array_sort(F.collect_list("id")).alias("members"))
