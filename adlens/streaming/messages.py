@@ -31,7 +31,7 @@ from pyspark.sql.utils import AnalysisException
 
 MESSAGE_SCHEMA = (
     "topic string, partition int, offset bigint, msg_key string, "
-    "value string, produced_at timestamp"
+    "value string, produced_at timestamp_ntz"
 )
 
 # Intake cap: messages per second per partition, and the batch interval.
@@ -68,7 +68,7 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str, **kwargs) -> Da
         "topic", "partition", "offset",
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("value"),
-        F.col("timestamp").alias("produced_at"),
+        F.col("timestamp").cast("timestamp_ntz").alias("produced_at"),
     )
 
 
