@@ -155,10 +155,16 @@ def stream_event_tags(messages: DataFrame, dictionary: DataFrame, stop_words: Da
 
     Each micro-batch runs the batch tagging job (dictionary join and stop
     list included) on its own rows, keyed by topic, partition and offset.
+    The dictionary and stop list are dimension tables: they are derived once,
+    kept in memory for the life of the stream, and re-derived from their
+    files if an executor holding them is lost.
     """
     from adlens.operators.ingest import ingest_lines
     from adlens.operators.tags import event_tags
 
+    dictionary = dictionary.persist()
+    stop_words = stop_words.persist()
+
     def build(batch: DataFrame) -> DataFrame:
         events = ingest_lines(batch, line_col="value", keep=["topic", "partition", "offset"])
         return event_tags(events, dictionary, stop_words, keep=("topic", "partition", "offset"))
