@@ -64,10 +64,10 @@ def test_daily_profile_write_query(spark, scratch, sf001):
     table = os.path.join(scratch, "profile_table")
     other = spark.createDataFrame([("c0", "t0", 5)], "component string, tag string, weight bigint")
     sinks.write_day_partition(other, table, "2026-10-31")
-    first = q.daily_profile_write(spark, sf001, day="2026-11-07", table_path=table)
-    again = q.daily_profile_write(spark, sf001, day="2026-11-07", table_path=table)
+    first = sorted(map(tuple, q.daily_profile_write(spark, sf001, day="2026-11-07", table_path=table).collect()))
+    again = sorted(map(tuple, q.daily_profile_write(spark, sf001, day="2026-11-07", table_path=table).collect()))
     expected = q.unified_profiles(spark, sf001).withColumn("day", F.lit("2026-11-07"))
-    assert first.exceptAll(expected).count() == 0 and expected.exceptAll(again).count() == 0
+    assert first == again == sorted(map(tuple, expected.collect()))
     kept = sinks.read_day_partition(spark, table, "component string, tag string, weight bigint, day string",
                                     "2026-10-31")
     assert [tuple(r) for r in kept.collect()] == [("c0", "t0", 5, "2026-10-31")]
