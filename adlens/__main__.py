@@ -1,6 +1,6 @@
 """Run a named query over a folder of tables and write its result.
 
-    spark-submit -m adlens region_funnel_strict /data/adlogs /out/region --format parquet
+    python -m adlens region_funnel_strict /data/adlogs /out/region --format parquet
     python -m adlens --list
 """
 
