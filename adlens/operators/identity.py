@@ -18,7 +18,7 @@ Components are labelled by their smallest ID (code-point order).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids
@@ -189,9 +189,6 @@ def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataF
     return joined.groupBy("component", "tag").agg(F.sum("weight").alias("weight"))
 
 
-def first_id(col: Column) -> Column:
-    return F.get(col, 0)
-
 
 # --- the same results as SQL (view bid_events; components by recursion) ----
 
@@ -291,3 +288,12 @@ def component_attributes(vertices: DataFrame, edges: DataFrame, id_col: str = "i
     joined = attrs.join(comps, attrs["_vid"] == comps["_cid"]).drop("_vid", "_cid")
     rows = F.struct(*[F.col(c) for c in vertices.columns])
     return joined.groupBy("component").agg(F.array_sort(F.collect_list(rows)).alias("members"))
+
+
+def _daily_profiles_sql() -> str:
+    from adlens.operators.reports import REQUEST_HOUR_SQL
+    day = f"(SELECT strftime(max({REQUEST_HOUR_SQL}), '%Y-%m-%d') FROM bid_events)"
+    return f"SELECT component, tag, weight, {day} AS day FROM ({UNIFIED_PROFILES_SQL})"
+
+
+DAILY_PROFILE_WRITE_SQL = _daily_profiles_sql()

@@ -136,10 +136,10 @@ OS_FUNNEL_BY_CLIENT_SQL = funnel_sql(
 )
 MEDIA_FUNNEL_SQL = funnel_sql("appname", "appname")
 CHANNEL_FUNNEL_SQL = funnel_sql("storeurl", "storeurl")
-HOURLY_FUNNEL_SQL = funnel_sql(
+REQUEST_HOUR_SQL = (
     "CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-    "THEN CAST(date_trunc('hour', try_strptime(requestdate, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) END AS hour",
-    "1",
+    "THEN CAST(date_trunc('hour', try_strptime(requestdate, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) END"
 )
+HOURLY_FUNNEL_SQL = funnel_sql(f"{REQUEST_HOUR_SQL} AS hour", "1")
 
 RESOLVED_APP_FUNNEL_SQL = funnel_sql("app", "app", table=f"({RESOLVED_APP_SQL})")

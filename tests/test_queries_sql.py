@@ -48,6 +48,7 @@ CHECKED = {
     "overloaded_ids": (q.overloaded_ids, identity.OVERLOADED_IDS_SQL),
     "id_list_tag_totals": (q.id_list_tag_totals, identity.ID_LIST_TAG_TOTALS_SQL),
     "unified_profiles": (q.unified_profiles, identity.UNIFIED_PROFILES_SQL),
+    "daily_profile_write": (q.daily_profile_write, identity.DAILY_PROFILE_WRITE_SQL),
     "event_cells": (q.event_cells, places.EVENT_CELLS_SQL),
     "cell_traffic": (q.cell_traffic, places.CELL_TRAFFIC_SQL),
     "area_enrichment": (q.area_enrichment, places.AREA_ENRICHMENT_SQL),
