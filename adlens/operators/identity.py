@@ -235,7 +235,7 @@ def _profile_rows_sql(key: str) -> str:
     from adlens.functions.parse import double_sql
     from adlens.functions.text import not_blank_sql
     from adlens.operators.apps import RESOLVED_APP_SQL
-    from adlens.operators.tags import _STOPS_SQL, tag_array_sql
+    from adlens.operators.tags import tag_array_sql, with_stops_sql
 
     lon, lat = double_sql('"long"'), double_sql("lat")
     base = (f"SELECT *, {all_user_ids_sql()} AS user_ids, {lon} AS _lon, {lat} AS _lat "
@@ -244,7 +244,7 @@ def _profile_rows_sql(key: str) -> str:
                f"AND _lat BETWEEN 3 AND 54 THEN {geohash_sql('_lat', '_lon')} END AS _cell FROM ({base}) "
                f"WHERE len(user_ids) > 0")
     tags = tag_array_sql(["ad_slot", "app", "device", "keywords", "region"])
-    tag_rows = f"SELECT {key} AS key, unnest({tags}, recursive := true) FROM ({located}), {_STOPS_SQL}"
+    tag_rows = f"SELECT {key} AS key, unnest({tags}, recursive := true) FROM {with_stops_sql(located)}"
     area_rows = (f"SELECT {key} AS key, unnest(list_filter(c.areas, lambda x: {not_blank_sql('x')})) AS tag, 1 AS weight "
                  f"FROM ({located}) l JOIN area_cache c ON c.cell = l._cell")
     return f"SELECT key, tag, weight FROM ({tag_rows}) UNION ALL SELECT key, tag, weight FROM ({area_rows})"

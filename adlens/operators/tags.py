@@ -334,9 +334,9 @@ def _sql_tags() -> dict[str, str]:
         other = lst(st(repr(fallback[0]), fallback[1])) if fallback else lst("")
         return f"CASE coalesce({col}, 0) {whens} ELSE {other} END"
 
-    slot = coalesce_slot = "coalesce(adspacetype, 0)"
+    slot = "coalesce(adspacetype, 0)"
     ad_slot = (
-        f"list_concat(CASE WHEN {slot} > 0 THEN {lst(st(f'printf(\'LC%02d\', {coalesce_slot})', 1))} "
+        f"list_concat(CASE WHEN {slot} > 0 THEN {lst(st(f'printf(\'LC%02d\', {slot})', 1))} "
         f"ELSE {lst('')} END, CASE WHEN {not_blank_sql('adspacetypename')} "
         f"THEN {lst(st('\'LN\' || adspacetypename', 1))} ELSE {lst('')} END)"
     )
@@ -355,7 +355,12 @@ def _sql_tags() -> dict[str, str]:
 
 
 _T = _sql_tags()
-_STOPS_SQL = "(SELECT coalesce(list(word), []) AS _stops FROM (SELECT DISTINCT word FROM stop_words WHERE word IS NOT NULL))"
+_STOPS_SCALAR_SQL = "(SELECT coalesce(list(DISTINCT word), []) FROM stop_words WHERE word IS NOT NULL)"
+
+
+def with_stops_sql(source: str) -> str:
+    """``source`` plus the stop list as one array column ``_stops``."""
+    return f"(SELECT *, {_STOPS_SCALAR_SQL} AS _stops FROM ({source}))"
 
 
 def _resolved_sql() -> str:
@@ -371,7 +376,7 @@ def tag_array_sql(parts: list[str]) -> str:
 
 def tag_counts_sql(parts: list[str]) -> str:
     return (f"SELECT t.tag AS tag, CAST(sum(t.weight) AS BIGINT) AS weight FROM "
-            f"(SELECT unnest({tag_array_sql(parts)}) AS t FROM ({_resolved_sql()}), {_STOPS_SQL}) "
+            f"(SELECT unnest({tag_array_sql(parts)}) AS t FROM {with_stops_sql(_resolved_sql())}) "
             f"GROUP BY t.tag")
 
 
@@ -379,7 +384,7 @@ def event_tags_sql(source: str | None = None, keep: str = "sessionid") -> str:
     from adlens.functions.ids import has_device_id_sql
     src = source or _resolved_sql()
     return (f"SELECT {keep}, {tag_array_sql(['ad_slot', 'channel', 'app', 'device', 'keywords', 'region'])} "
-            f"AS tags FROM ({src}), {_STOPS_SQL} WHERE {has_device_id_sql()}")
+            f"AS tags FROM {with_stops_sql(src)} WHERE {has_device_id_sql()}")
 
 
 EVENT_TAGS_SQL = event_tags_sql()
