@@ -120,10 +120,20 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     return result.checkpoint() if reuse else result
 
 
+def linking_edges(events: DataFrame) -> DataFrame:
+    """Edges that connect every ID of an event to the event's smallest ID.
+
+    They link exactly the same sets as the first-ID star, but each event's
+    star is already rooted at a local minimum, which gives components fewer
+    edges to carry.  Self edges keep single-ID events as vertices.
+    """
+    ids = with_user_ids(events).where(F.size("user_ids") > 0)
+    return ids.select(F.array_min("user_ids").alias("src"), F.explode("user_ids").alias("dst"))
+
+
 def device_components(events: DataFrame) -> DataFrame:
     """Every ID with the smallest ID of its connected set."""
-    edges = identity_graph_edges(events)
-    return connected_components(edges)
+    return connected_components(linking_edges(events))
 
 
 def component_members(events: DataFrame) -> DataFrame:
