@@ -111,6 +111,13 @@ ORDER BY provincename ASC NULLS FIRST, cityname ASC NULLS FIRST
 LIMIT 20
 """
 
+def _raw_region_funnel_sql() -> str:
+    from adlens.operators.ingest import INGEST_RAW_LOG_SQL
+    return funnel_sql("provincename, cityname", "provincename, cityname", "strict",
+                      table=f"({INGEST_RAW_LOG_SQL})")
+
+
+RAW_REGION_FUNNEL_SQL = _raw_region_funnel_sql()
 REGION_FUNNEL_STRICT_SQL = funnel_sql("provincename, cityname", "provincename, cityname", "strict")
 REGION_FUNNEL_THRESHOLD_SQL = funnel_sql("provincename, cityname", "provincename, cityname", "threshold")
 

@@ -5,7 +5,6 @@ import os
 import pytest
 
 from adlens.operators import apps, identity, ingest, logsql, places, reports, tags
-from adlens.operators.funnel import funnel_sql
 from adlens.plans import queries as q
 from adlens.sources import geo
 from adlens.streaming import messages
@@ -15,8 +14,7 @@ CHECKED = {
     "ingest_raw_log": (q.ingest_raw_log, ingest.INGEST_RAW_LOG_SQL),
     "ingest_quarantine": (q.ingest_quarantine, ingest.INGEST_QUARANTINE_SQL),
     "collector_file_audit": (q.collector_file_audit, ingest.COLLECTOR_FILE_AUDIT_SQL),
-    "raw_region_funnel": (q.raw_region_funnel, funnel_sql("provincename, cityname", "provincename, cityname",
-                                                          table=f"({ingest.INGEST_RAW_LOG_SQL})")),
+    "raw_region_funnel": (q.raw_region_funnel, reports.RAW_REGION_FUNNEL_SQL),
     "region_volume": (q.region_volume, reports.REGION_VOLUME_SQL),
     "region_funnel_strict": (q.region_funnel_strict, reports.REGION_FUNNEL_STRICT_SQL),
     "region_funnel_threshold": (q.region_funnel_threshold, reports.REGION_FUNNEL_THRESHOLD_SQL),
