@@ -59,11 +59,10 @@ def estimated_bytes(df: DataFrame, max_rows: int | None = None) -> tuple[int, in
     for field in df.schema.fields:
         name = F.col(f"`{field.name}`")
         kind = field.dataType.simpleString()
-        if kind == "string":
+        if kind in ("string", "binary"):
             sizes.append(F.coalesce(F.octet_length(name), F.lit(0)))
-        elif kind.startswith("array<string"):
-            sizes.append(F.coalesce(F.octet_length(F.array_join(name, ",")), F.lit(0))
-                         + F.coalesce(F.size(name), F.lit(0)) * 8)
+        elif kind.startswith(("array<", "map<", "struct<")):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(name)), F.lit(0)))
         else:
             sizes.append(F.lit(16))
     width = sizes[0]
