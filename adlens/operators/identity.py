@@ -45,16 +45,6 @@ def identity_graph_edges(events: DataFrame) -> DataFrame:
     return edge_counts(events).select("src", "dst")
 
 
-def id_vertices(events: DataFrame) -> DataFrame:
-    return with_user_ids(events).select(F.explode("user_ids").alias("id")).distinct()
-
-
-def _canonical(edges: DataFrame, a: str = "src", b: str = "dst") -> DataFrame:
-    """Undirected simple edges as ``(u, v)`` with ``u > v``, no self loops."""
-    return (edges.where(F.col(a) != F.col(b))
-            .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
-
-
 def _large_star(e: DataFrame) -> DataFrame:
     """Each node's larger neighbours are re-attached to the smallest node of
     its closed neighbourhood."""
