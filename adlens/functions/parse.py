@@ -63,15 +63,6 @@ def parse_double(text) -> Column:
     return F.coalesce(F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double")), F.lit(0.0))
 
 
-def field_ok(text, kind: str) -> Column:
-    """True when a raw field of the given kind parses, or is empty (read as 0)."""
-    t = _col(text)
-    if kind == "string":
-        return F.lit(True)
-    ok = int_text_ok(t) if kind == "int" else double_text_ok(t)
-    return (t == "") | ok
-
-
 # --- the same rules as SQL text (RE2 regular expressions) -------------------
 
 SQL_DOUBLE_BODY = r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)[fFdD]?)"

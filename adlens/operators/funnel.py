@@ -78,11 +78,6 @@ def funnel(events: DataFrame, keys: list, rules: str = "strict") -> DataFrame:
     return events.groupBy(*key_cols).agg(*funnel_aggregates(rules))
 
 
-def merge_funnels(partial: DataFrame, keys: list[str]) -> DataFrame:
-    """Re-aggregate funnel rows onto coarser keys (all measures are additive)."""
-    return partial.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in MEASURES])
-
-
 def funnel_partials(events: DataFrame, keys: list, rules: str = "strict") -> DataFrame:
     """Funnel rows with money kept in raw units, for later re-keying."""
     c = measure_conditions(rules)

@@ -25,3 +25,23 @@ def test_ingest_and_reports(spark, scratch, sf001):
 
     sql = jobs.region_funnel_sql_job(spark, events_path)
     assert sql.count() == volume.count()
+
+
+def test_tag_profile_and_cache_jobs(spark, scratch, sf001):
+    events = f"{sf001}/bid_events.parquet"
+    catalog = f"{sf001}/app_catalog_lines.parquet"
+    stops = f"{sf001}/stop_words.parquet"
+    cache = f"{sf001}/area_cache.parquet"
+    responses = f"{sf001}/geo_responses.parquet"
+
+    out = os.path.join(scratch, "tags")
+    tagged = jobs.event_tags_job(spark, events, catalog, stops, out)
+    assert spark.read.text(out).count() == tagged.count() > 0
+
+    table = os.path.join(scratch, "profiles")
+    written = jobs.daily_profiles_job(spark, events, catalog, stops, cache, table, "2026-11-02")
+    assert spark.read.parquet(table).count() == written.count() > 0
+
+    snap = os.path.join(scratch, "cache-v2")
+    fresh = jobs.area_cache_refresh_job(spark, events, cache, responses, snap)
+    assert spark.read.parquet(snap).count() == fresh.count() >= spark.read.parquet(cache).count()
