@@ -169,6 +169,9 @@ def _event_tags_joined(tagged: DataFrame, words: DataFrame, keep: list[str]) ->
     Events get a row id and are checkpointed so both branches see the same
     ids; keyword lists are regrouped by id (groups are one event's keywords).
     """
+    from adlens.session import checkpoint_root
+
+    checkpoint_root(tagged.sparkSession)
     head = F.concat(ad_slot_tags(), channel_tags(), app_tags(), device_tags())
     base = tagged.select(
         F.monotonically_increasing_id().alias("_row"), *keep,
