@@ -57,10 +57,29 @@ def parse_int(text) -> Column:
     return F.coalesce(F.when(t.rlike(INT_PATTERN), t.try_cast("int")), F.lit(0))
 
 
+def _plain_double_text(t: Column) -> Column:
+    """True for text a plain cast reads exactly as the rule does: it starts
+    with a digit, sign or point, ends with a digit, point or type suffix (so
+    there is no padding to trim) and has no letter of 'inf' / 'nan' (the
+    spellings Spark's cast accepts beyond the rule)."""
+    first = F.ascii(t)
+    last = F.ascii(F.substr(t, F.lit(-1), F.lit(1)))
+    starts = first.isin(43, 45, 46) | first.between(48, 57)
+    ends = last.between(48, 57) | last.isin(46, 68, 70, 100, 102)
+    letters = t.contains("n") | t.contains("N") | t.contains("i") | t.contains("I")
+    return starts & ends & ~letters
+
+
 def parse_double(text) -> Column:
-    """Double value of ``text``; 0.0 when it is not a valid literal or NULL."""
-    t = trimmed_double_text(text)
-    return F.coalesce(F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double")), F.lit(0.0))
+    """Double value of ``text``; 0.0 when it is not a valid literal or NULL.
+
+    Plain numbers take a direct cast; anything else (padding, Infinity, NaN,
+    junk) goes through the trim and the full pattern.
+    """
+    raw = _col(text)
+    t = trimmed_double_text(raw)
+    guarded = F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double"))
+    return F.coalesce(F.when(_plain_double_text(raw), raw.try_cast("double")).otherwise(guarded), F.lit(0.0))
 
 
 # --- the same rules as SQL text (RE2 regular expressions) -------------------

@@ -26,6 +26,14 @@ def test_double_rule(spark):
     assert got[7] == float("inf") and got[8] == -8.0 and got[9] == 2.5
 
 
+def test_double_rule_edge_cases(spark):
+    values = ["+inf", "-Infinity", "NaN", "+NaN", "1.", ".", " ", "12\x7f", "1e", "0x10", "12 ", "+.5", "1,5",
+              "١٢", "1D", "7f", "Inf", "nan"]
+    got = [str(v) for v in _one(spark, parse_double("v"), values)]
+    assert got == ["0.0", "-inf", "nan", "nan", "1.0", "0.0", "0.0", "0.0", "0.0", "0.0", "12.0", "0.5", "0.0",
+                   "0.0", "1.0", "7.0", "0.0", "0.0"]
+
+
 def test_int_field_pattern_matches_range():
     pattern = re.compile(r"\A" + int_field_regex() + r"\Z")
     for value in range(-2**31, 2**31, 2**31 // 997):
