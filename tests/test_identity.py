@@ -101,3 +101,12 @@ def test_component_attributes_fixture(spark):
            for r in identity.component_attributes(vertices, edges).collect()}
     assert out == {"001": ["v1", "v2", "v6", "v9", "v16", "v21", "v44", "v133", "v138"],
                    "005": ["v5", "v7", "v158"]}
+
+
+def test_profiles_do_not_depend_on_partitioning(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/bid_events.parquet")
+    args = (app_dictionary(spark.read.parquet(f"{sf001}/app_catalog_lines.parquet")),
+            spark.read.parquet(f"{sf001}/stop_words.parquet"), spark.read.parquet(f"{sf001}/area_cache.parquet"))
+    a = identity.unified_profiles(events, *args)
+    b = identity.unified_profiles(events.repartition(5, "cityname"), *args)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

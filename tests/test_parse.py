@@ -97,3 +97,20 @@ def test_line_check_agrees_with_field_rule(spark, text):
     reason = line_reasons(lines).first()["reason"]
     ok = spark.createDataFrame([(text,)], "v string").select((F.col("v") == "") | int_text_ok("v")).first()[0]
     assert (reason is None) == ok
+
+
+def test_ingest_round_trip(spark, sf001):
+    """Typed events written back as log lines ingest to the same rows."""
+    events = spark.read.parquet(f"{sf001}/bid_events.parquet")
+    complete = F.lit(True)
+    for name, kind in LOG_FIELDS:
+        c = F.col(name)
+        complete = complete & c.isNotNull()
+        if kind == "string":
+            complete = complete & ~c.contains(",")
+    clean = events.where(complete)
+    lines = clean.select(F.lit("f").alias("file_name"), F.lit(1).cast("long").alias("line_no"),
+                         F.concat_ws(",", *[F.col(n).cast("string") for n, _ in LOG_FIELDS]).alias("line"))
+    back = ingest_lines(lines)
+    assert clean.count() > 0
+    assert back.exceptAll(clean).count() == 0 and clean.exceptAll(back).count() == 0
