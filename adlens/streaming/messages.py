@@ -17,17 +17,19 @@ Positions
 Jobs
     ``deliver_messages`` (echo), ``stream_funnel`` (running funnel report),
     ``stream_event_tags`` (per-message tag lists); ``positions`` and
-    ``first_copies`` read the delivered log.
+    ``first_copies`` read the delivered log.  Exact retry removal has to
+    remember every distinct message; over the delivered log that is one
+    aggregation with a partial step instead of ever-growing stream state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 MESSAGE_SCHEMA = (
     "topic string, partition int, offset bigint, msg_key string, "
