@@ -189,7 +189,7 @@ def _event_tags_joined(tagged: DataFrame, words: DataFrame, keep: list[str]) ->
 
 # --- aggregated tag rows for profiles ---------------------------------------
 
-def _profile_candidates() -> Column:
+def _profile_candidates(cell_col: Column) -> Column:
     """Per-row candidates ``(kind, a, b, weight)``: finished tags, app inputs,
     keyword pieces and the map cell, to be summed before any lookup."""
     def cand(kind: str, a: Column, b: Column | None = None, w=1) -> Column:
@@ -202,7 +202,7 @@ def _profile_candidates() -> Column:
     app = F.when(not_blank("appname") | not_blank("appid"),
                  F.array(cand("app", F.col("appname"), F.col("appid"))))
     kws = F.transform(keyword_pieces(), lambda w: cand("kw", w))
-    cell = F.when(F.col("_cell").isNotNull(), F.array(cand("cell", F.col("_cell"))))
+    cell = F.when(cell_col.isNotNull(), F.array(cand("cell", cell_col)))
     empty = F.array().cast("array<struct<kind:string,a:string,b:string,weight:int>>")
     return F.concat(fixed, F.coalesce(app, empty), kws, F.coalesce(cell, empty))
 
@@ -222,12 +222,13 @@ def profile_tag_rows(events: DataFrame, key: Column, dictionary: DataFrame,
     from adlens.operators.places import usable_names
     from adlens.session import bounded_broadcast
 
-    pts = events.select(key.alias("key"), "*").withColumn("_lon", parse_double("long")) \
-        .withColumn("_lat", parse_double("lat"))
-    pts = pts.withColumn("_in_box", in_service_box("_lon", "_lat"))
-    celled = with_cell(pts, "_lat", "_lon", "_box_cell").withColumn(
-        "_cell", F.when(F.col("_in_box"), F.col("_box_cell")))
-    cands = celled.select("key", F.inline(_profile_candidates()))
+    inputs = ["adspacetype", "adspacetypename", "client", "networkmannerid", "ispid",
+              "provincename", "cityname", "appname", "appid", "keywords"]
+    pts = events.select(key.alias("key"), *inputs, parse_double("long").alias("_lon"),
+                        parse_double("lat").alias("_lat"))
+    celled = with_cell(pts, "_lat", "_lon", "_box_cell")
+    cands = celled.select("key", F.inline(_profile_candidates(
+        F.when(in_service_box("_lon", "_lat"), F.col("_box_cell")))))
     summed = cands.groupBy("key", "kind", "a", "b").agg(F.sum("weight").alias("weight"))
 
     names, _ = bounded_broadcast(dictionary.select(F.col("appid").alias("_d_appid"),
