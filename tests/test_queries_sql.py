@@ -103,8 +103,11 @@ def test_approximate_reports_within_bounds(spark, odd):
     quant = {r[0]: r for r in q.approx_winprice_quantiles(spark, odd).collect()}
     wins = ("coalesce(iseffective,0)=1 AND coalesce(isbilling,0)=1 AND coalesce(isbid,0)=1 "
             "AND coalesce(iswin,0)=1 AND coalesce(adorderid,0)<>0 AND winprice IS NOT NULL")
-    _, exact = duck_rows(odd, f"SELECT storeurl, count(*), quantile_disc(winprice, 0.5), "
-                              f"quantile_disc(winprice, 0.9) FROM bid_events WHERE {wins} GROUP BY 1")
+    # nearest rank: the smallest value with at least q * n values at or below it
+    _, exact = duck_rows(odd, f"SELECT storeurl, count(*), "
+                              f"list_sort(list(winprice))[CAST(greatest(1, ceil(0.5 * count(*))) AS BIGINT)], "
+                              f"list_sort(list(winprice))[CAST(greatest(1, ceil(0.9 * count(*))) AS BIGINT)] "
+                              f"FROM bid_events WHERE {wins} GROUP BY 1")
     assert len(quant) == len(exact)
     for url, n, p50, p90 in exact:
         got = quant[url]
