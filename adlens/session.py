@@ -95,7 +95,9 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -
     Scan splits and shuffle partitions are sized so one task handles about
     ``partition_bytes``; adaptive execution then coalesces small partitions,
     splits skewed join partitions and turns joins with a small measured side
-    into broadcasts.  Apply them when building the session, not per query.
+    into broadcasts; checkpoint files that are no longer referenced (each
+    connected-components round writes one) are removed by Spark's cleaner.
+    Apply them when building the session, not per query.
     """
     shuffle = max(8, -(-input_bytes // partition_bytes))
     return {
@@ -105,4 +107,6 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
+        # Remove the per-round component checkpoints once they are unreachable.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
