@@ -83,3 +83,11 @@ def test_hour_key(spark):
 def test_funnel_any_key(spark):
     out = funnel(_events(spark), [F.lit("all").alias("k")]).first()
     assert out["k"] == "all" and out["raw_requests"] == 3
+
+
+def test_preview_order(spark):
+    from tests.helpers import make_events
+    rows = [dict(provincename=p, cityname=c) for p, c in
+            [("b", "x"), (None, "z"), ("", "y"), ("a", None), ("a", ""), ("a", "B"), ("a", "b"), ("Z", "q"), ("a", "b")]]
+    out = [(r[0], r[1], r[2]) for r in reports.region_volume_preview(make_events(spark, rows), 6).collect()]
+    assert out == [(None, "z", 1), ("", "y", 1), ("Z", "q", 1), ("a", None, 1), ("a", "", 1), ("a", "B", 1)]
