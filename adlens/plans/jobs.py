@@ -21,7 +21,11 @@ def ingest_job(spark: SparkSession, raw_path: str, out_path: str, fmt: str = "te
     """Raw collector files to the typed Parquet event table (snappy).
 
     ``quarantine_path`` additionally keeps every rejected or zeroed line with
-    its file, line number and reason as a side table.
+    its file, line number and reason as a side table.  That side table is a
+    second pass over the raw input (one pattern check per line, no typing);
+    the two outputs have different shapes, so one write cannot serve both.
+    Text files carry no line numbers once split, so ``line_no`` is NULL for
+    ``fmt='text'``.
     """
     lines = read_raw_lines(spark, raw_path, fmt)
     events = ingest.ingest_lines(lines)
