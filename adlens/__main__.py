@@ -15,6 +15,7 @@ from adlens.plans import queries
 
 
 def available() -> dict:
+    """Named queries of ``adlens.plans.queries`` taking ``(spark, base_dir)``."""
     return {
         name: fn for name, fn in inspect.getmembers(queries, inspect.isfunction)
         if fn.__module__ == queries.__name__ and not name.startswith("_")
@@ -23,6 +24,7 @@ def available() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse arguments, then list the queries or run one."""
     found = available()
     parser = argparse.ArgumentParser(prog="adlens", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?", help="query name")

@@ -66,13 +66,16 @@ def _keyed_sql(column: str, prefix: str) -> str:
 
 
 def has_device_id_sql() -> str:
+    """``has_device_id`` as SQL text."""
     return "(" + " OR ".join(f"coalesce({c} <> '', false)" for c in ID_COLUMNS) + ")"
 
 
 def primary_user_id_sql() -> str:
+    """``primary_user_id`` as SQL text."""
     return "coalesce(" + ", ".join(_keyed_sql(c, p) for c, p in PRIMARY_ID_PREFIXES) + ")"
 
 
 def all_user_ids_sql() -> str:
+    """``all_user_ids`` as SQL text (a list without NULLs)."""
     items = ", ".join(_keyed_sql(c, p) for c, p in ALL_ID_PREFIXES)
     return f"list_filter([{items}], lambda x: x IS NOT NULL)"

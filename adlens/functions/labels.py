@@ -26,22 +26,27 @@ def _lookup(code: Column, mapping: dict, default: str) -> Column:
 
 
 def carrier() -> Column:
+    """``ispname``, or the carrier of ``ispid`` when the name is the unknown marker."""
     name = F.col("ispname")
     return F.when(name == UNKNOWN, _lookup(F.col("ispid"), CARRIER_BY_ISPID, UNKNOWN)).otherwise(name)
 
 
 def network() -> Column:
+    """The network name, or the label of its code when the name is the unknown marker."""
     name = F.col("networkmannername")
     return F.when(name == UNKNOWN, _lookup(F.col("networkmannerid"), NETWORK_BY_ID, OTHER)).otherwise(name)
 
 
 def device_class() -> Column:
+    """Phone, tablet or other from ``devicetype``."""
     return _lookup(F.col("devicetype"), DEVICE_CLASS_BY_TYPE, OTHER)
 
 
 def os_from_devicetype() -> Column:
+    """Operating system read from the device-type code."""
     return _lookup(F.col("devicetype"), OS_BY_CODE, OTHER)
 
 
 def os_from_client() -> Column:
+    """Operating system read from the client code."""
     return _lookup(F.col("client"), OS_BY_CODE, OTHER)

@@ -42,6 +42,7 @@ def int_text_ok(text) -> Column:
 
 
 def trimmed_double_text(text) -> Column:
+    """Text without the control characters and spaces around it."""
     return F.regexp_replace(_col(text), _EDGE_CONTROLS, "")
 
 
@@ -88,14 +89,17 @@ SQL_DOUBLE_BODY = r"[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9
 
 
 def int_sql(x: str) -> str:
+    """``parse_int`` as SQL text."""
     return f"coalesce(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS INTEGER) END, 0)"
 
 
 def trim_sql(x: str) -> str:
+    """``trimmed_double_text`` as SQL text."""
     return rf"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 
 def double_sql(x: str) -> str:
+    """``parse_double`` as SQL text."""
     t = trim_sql(x)
     return (
         f"coalesce(CASE WHEN regexp_full_match({t}, '{SQL_DOUBLE_BODY}') "

@@ -30,6 +30,7 @@ def not_blank(text) -> Column:
 
 
 def is_blank(text) -> Column:
+    """True for NULL, '' and white-space-only text."""
     return ~not_blank(text)
 
 

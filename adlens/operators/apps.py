@@ -55,6 +55,7 @@ def resolve_app(events: DataFrame, dictionary: DataFrame, broadcast_limit: int |
 
 
 def app_name_resolution(events: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """sessionid, appid, appname and the resolved app of every event."""
     return resolve_app(events.select("sessionid", "appid", "appname"), dictionary)
 
 

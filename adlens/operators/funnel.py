@@ -65,6 +65,7 @@ def measure_conditions(rules: str = "strict") -> dict[str, Column]:
 
 
 def funnel_aggregates(rules: str = "strict") -> list[Column]:
+    """The nine measure aggregates of a rule set."""
     c = measure_conditions(rules)
     out = [F.count_if(c[m]).alias(m) for m in COUNT_MEASURES]
     out.append((F.sum(F.when(c["money"], _n("winprice")).otherwise(0.0)) / 1000.0).alias("spend"))

@@ -28,6 +28,7 @@ MAX_ROUNDS = 64
 
 
 def with_user_ids(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus the event's prefixed device-ID list ``user_ids``."""
     return events.select(*(keep or []), all_user_ids().alias("user_ids"))
 
 

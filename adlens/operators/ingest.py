@@ -24,6 +24,7 @@ _FIELDS = "_fields"
 
 
 def split_fields(line: Column) -> Column:
+    """Split a raw line at every comma, keeping trailing empty fields."""
     return F.split(line, ",", -1)
 
 

@@ -27,10 +27,12 @@ def located(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def event_cells(events: DataFrame) -> DataFrame:
+    """Located events: sessionid, parsed lon and lat, and cell."""
     return located(events).select("sessionid", "lon", "lat", "cell")
 
 
 def cell_traffic(events: DataFrame) -> DataFrame:
+    """Located events per cell."""
     return located(events, keep=[]).groupBy("cell").agg(F.count(F.lit(1)).alias("n_events"))
 
 
@@ -40,6 +42,7 @@ def usable_names(areas: Column) -> Column:
 
 
 def has_usable_name(areas: Column) -> Column:
+    """True when the stored list holds a non-blank name."""
     return F.coalesce(F.size(usable_names(areas)) > 0, F.lit(False))
 
 
@@ -113,14 +116,17 @@ def area_cache_refresh(events: DataFrame, cache: DataFrame, responses: DataFrame
 
 
 def response_areas(responses: DataFrame) -> DataFrame:
+    """Area names per usable geocoder answer, keyed by cell."""
     return geo.response_areas(responses)
 
 
 def poi_area_counts(responses: DataFrame) -> DataFrame:
+    """Points of interest per (response, business area)."""
     return geo.poi_rows(responses).groupBy("response_id", "businessarea").agg(F.count(F.lit(1)).alias("n"))
 
 
 def poi_type_counts(responses: DataFrame) -> DataFrame:
+    """Category tokens of points of interest over all usable answers."""
     pois = geo.poi_rows(responses).where(F.col("type").isNotNull())
     tokens = pois.select(F.explode(java_split_drop_trailing(F.col("type"), ";")).alias("type"))
     return tokens.groupBy("type").agg(F.count(F.lit(1)).alias("n"))

@@ -20,18 +20,22 @@ REGION_KEYS = ["provincename", "cityname"]
 
 
 def region_funnel(events: DataFrame, rules: str = "strict") -> DataFrame:
+    """Funnel per (province, city) under ``rules``."""
     return funnel(events, REGION_KEYS, rules)
 
 
 def carrier_funnel(events: DataFrame) -> DataFrame:
+    """Strict funnel per carrier label."""
     return funnel(events, [labels.carrier().alias("carrier")])
 
 
 def network_funnel(events: DataFrame) -> DataFrame:
+    """Strict funnel per network label."""
     return funnel(events, [labels.network().alias("network")])
 
 
 def device_funnel(events: DataFrame) -> DataFrame:
+    """Strict funnel per device class."""
     return funnel(events, [labels.device_class().alias("device_class")])
 
 
@@ -43,10 +47,12 @@ def os_funnel(events: DataFrame, source: str = "devicetype") -> DataFrame:
 
 
 def media_funnel(events: DataFrame) -> DataFrame:
+    """Strict funnel per app name as logged."""
     return funnel(events, ["appname"])
 
 
 def channel_funnel(events: DataFrame) -> DataFrame:
+    """Strict funnel per store URL."""
     return funnel(events, ["storeurl"])
 
 
@@ -68,10 +74,12 @@ def request_hour(col: str = "requestdate") -> Column:
 
 
 def hourly_funnel(events: DataFrame) -> DataFrame:
+    """Strict funnel per request hour."""
     return funnel(events, [request_hour().alias("hour")])
 
 
 def region_volume(events: DataFrame) -> DataFrame:
+    """Events per (province, city)."""
     return events.groupBy(*REGION_KEYS).agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -48,6 +48,7 @@ CARRIER_FALLBACK = ("其他", 4)
 
 
 def tag(text: Column, weight=1) -> Column:
+    """One ``(tag, weight)`` struct."""
     w = weight if isinstance(weight, Column) else F.lit(weight)
     return F.struct(text.alias("tag"), w.cast("int").alias("weight"))
 
@@ -65,6 +66,7 @@ def _empty() -> Column:
 
 
 def ad_slot_tags() -> Column:
+    """``LC`` + slot type (two digits at least, when > 0), then ``LN`` + slot name when not blank."""
     kind = _num("adspacetype")
     name = _text("adspacetypename")
     lc = F.when(kind > 0, tag(F.concat(F.lit("LC"), F.format_string("%02d", kind))))
@@ -73,10 +75,12 @@ def ad_slot_tags() -> Column:
 
 
 def channel_tags() -> Column:
+    """``CN`` + platform provider id."""
     return F.array(tag(F.concat(F.lit("CN"), _num("adplatformproviderid").cast("string"))))
 
 
 def app_tags() -> Column:
+    """``APP`` + the resolved app name; none when the event has no app."""
     app = F.col("app")
     return F.when(app.isNotNull(), F.array(tag(F.concat(F.lit("APP"), app)))).otherwise(_empty())
 
@@ -92,6 +96,7 @@ def _coded(code: Column, table, fallback) -> Column:
 
 
 def device_tags() -> Column:
+    """Weighted operating-system, network and carrier tags."""
     return F.array_compact(F.array(
         _coded(_num("client"), OS_TAGS, OS_FALLBACK),
         _coded(_num("networkmannerid"), NETWORK_TAGS, NETWORK_FALLBACK),
@@ -114,11 +119,13 @@ def keyword_tags(stops: Column | None = None) -> Column:
 
 
 def region_tags() -> Column:
+    """``ZP`` + province and ``ZC`` + city, even when empty."""
     return F.array(tag(F.concat(F.lit("ZP"), _text("provincename"))),
                    tag(F.concat(F.lit("ZC"), _text("cityname"))))
 
 
 def tag_array(taggers: list[Tagger]) -> Column:
+    """Concatenate the tag lists of ``taggers`` in order."""
     return F.concat(*[t() for t in taggers]) if len(taggers) > 1 else taggers[0]()
 
 
@@ -256,18 +263,22 @@ def profile_tag_rows(events: DataFrame, key: Column, dictionary: DataFrame,
 # --- tag counts over all events ---------------------------------------------
 
 def ad_slot_tag_counts(events: DataFrame) -> DataFrame:
+    """Ad-slot tag weights over all events."""
     return tag_counts(events, [ad_slot_tags])
 
 
 def channel_tag_counts(events: DataFrame) -> DataFrame:
+    """Channel tag weights over all events."""
     return tag_counts(events, [channel_tags])
 
 
 def device_tag_counts(events: DataFrame) -> DataFrame:
+    """Device tag weights over all events, summed by tag text."""
     return tag_counts(events, [device_tags])
 
 
 def region_tag_counts(events: DataFrame) -> DataFrame:
+    """Province and city tag weights over all events."""
     return tag_counts(events, [region_tags])
 
 
@@ -373,18 +384,21 @@ def _resolved_sql() -> str:
 
 
 def tag_array_sql(parts: list[str]) -> str:
+    """SQL text of the concatenated tag lists named in ``parts``."""
     if len(parts) == 1:
         return _T[parts[0]]
     return "list_concat(" + ", ".join(_T[p] for p in parts) + ")"
 
 
 def tag_counts_sql(parts: list[str]) -> str:
+    """SQL text summing the tags named in ``parts`` over all events."""
     return (f"SELECT t.tag AS tag, CAST(sum(t.weight) AS BIGINT) AS weight FROM "
             f"(SELECT unnest({tag_array_sql(parts)}) AS t FROM {with_stops_sql(_resolved_sql())}) "
             f"GROUP BY t.tag")
 
 
 def event_tags_sql(source: str | None = None, keep: str = "sessionid") -> str:
+    """SQL text of per-event tag lists over ``source`` (events with a resolved ``app``)."""
     from adlens.functions.ids import has_device_id_sql
     src = source or _resolved_sql()
     return (f"SELECT {keep}, {tag_array_sql(['ad_slot', 'channel', 'app', 'device', 'keywords', 'region'])} "

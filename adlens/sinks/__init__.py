@@ -57,6 +57,7 @@ def delimited_lines(df: DataFrame, sep: str = "\t") -> DataFrame:
 
 
 def write_delimited_text(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Write ``delimited_lines(df, sep)`` as text files."""
     delimited_lines(df, sep).write.mode(mode).text(path)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
 
 

@@ -102,6 +102,7 @@ def deliver_messages(stream: DataFrame, sink_path: str, checkpoint: str,
 
 
 def echo(delivered: DataFrame) -> DataFrame:
+    """The delivered messages as topic, partition, offset and value."""
     return delivered.select("topic", "partition", "offset", "value")
 
 
