@@ -160,7 +160,7 @@ def event_tags(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
 
     tagged = resolve_app(events.where(has_device_id()), dictionary)
     words = stop_word_set(stop_words)
-    n, size = estimated_bytes(words, INLINE_STOP_ROWS)
+    n, size = estimated_bytes(words)
     if n <= INLINE_STOP_ROWS and size <= inline_stop_bytes:
         stops = words.agg(F.collect_list("word")).scalar()
         tagged = tagged.withColumn("_stops", stops)

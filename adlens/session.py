@@ -47,14 +47,8 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/adlens-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def estimated_bytes(df: DataFrame, max_rows: int | None = None) -> tuple[int, int]:
-    """Row count and an upper estimate of payload bytes, computed by Spark.
-
-    With ``max_rows`` only the first ``max_rows + 1`` rows are measured, so
-    checking a side that turns out to be large stops early.
-    """
-    if max_rows is not None:
-        df = df.limit(max_rows + 1)
+def estimated_bytes(df: DataFrame) -> tuple[int, int]:
+    """Row count and an upper estimate of payload bytes: one parallel count and sum."""
     sizes = []
     for field in df.schema.fields:
         name = F.col(f"`{field.name}`")
@@ -82,8 +76,8 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     """Return ``(side, broadcast?)``: the side hinted for broadcast only when
     its measured size is within ``max_rows`` and ``max_bytes``; otherwise
     unchanged, so the join falls back to a shuffle join (with adaptive skew
-    splitting).  Measuring stops after ``max_rows + 1`` rows."""
-    n, size = estimated_bytes(df, max_rows)
+    splitting)."""
+    n, size = estimated_bytes(df)
     if n <= max_rows and size <= max_bytes:
         return F.broadcast(df), True
     return df, False

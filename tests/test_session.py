@@ -21,5 +21,5 @@ def test_row_bound_stops_broadcast(spark):
     df = spark.range(100).selectExpr("cast(id as string) as k")
     _, hinted = bounded_broadcast(df, max_bytes=10**9, max_rows=10)
     assert not hinted
-    n, _ = estimated_bytes(df, max_rows=10)
-    assert n == 11
+    n, _ = estimated_bytes(df)
+    assert n == 100
