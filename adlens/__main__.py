@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.query not in found or not args.base_dir:
         parser.error("give a known query name and the table folder (see --list)")
-    spark = SparkSession.builder.appName(f"adlens-{args.query}").getOrCreate()
+    spark = SparkSession.builder.appName(f"adlens-{args.query}") \
+        .config("spark.sql.codegen.hugeMethodLimit", "8000").getOrCreate()
     df = found[args.query](spark, args.base_dir)
     if args.out:
         df.write.mode(args.mode).format(args.format).save(args.out)

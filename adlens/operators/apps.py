@@ -42,11 +42,15 @@ def resolve_app(events: DataFrame, dictionary: DataFrame, broadcast_limit: int |
     partition of a hot app ID.
     """
     kwargs = {} if broadcast_limit is None else {"max_bytes": broadcast_limit}
-    side, _ = bounded_broadcast(
+    side, small = bounded_broadcast(
         dictionary.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name")),
         **kwargs,
     )
-    joined = events.join(side, events["appid"] == side["_dict_appid"], "left")
+    same = events["appid"] == side["_dict_appid"]
+    if not small:
+        # The hash makes Spark shuffle the dictionary again, so it can split a hot app ID.
+        same &= F.xxhash64(events["appid"]) == F.xxhash64(side["_dict_appid"])
+    joined = events.join(side, same, "left")
     app = (
         F.when(not_blank("appname"), F.col("appname"))
         .when(not_blank("appid"), F.coalesce(F.col("_dict_name"), F.col("appid")))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids
-from adlens.session import checkpoint_root
+from adlens.session import checkpoint_root, join_back
 
 MAX_ROUNDS = 64
 
@@ -52,7 +52,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     sym = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = sym.groupBy("u").agg(F.min("v").alias("m"))
     low = low.select("u", F.least("u", "m").alias("m"))
-    out = sym.where(F.col("v") > F.col("u")).join(low, "u").select(
+    out = sym.where(F.col("v") > F.col("u")).transform(join_back, low, "u").select(
         F.col("v").alias("u"), F.col("m").alias("v"))
     # Duplicates are harmless here: the small-star step that always follows
     # aggregates by node and deduplicates its own output.
@@ -64,7 +64,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     of them (edges are stored larger-first, so ``v`` lists are the smaller
     neighbours)."""
     low = e.groupBy("u").agg(F.min("v").alias("m"))
-    moved = e.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    moved = join_back(e, low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     both = moved.unionByName(own).where(F.col("a") != F.col("b"))
     return both.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
@@ -144,6 +144,16 @@ def component_members(events: DataFrame) -> DataFrame:
         "component", "members", F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"))
 
 
+def component_member_rows(events: DataFrame) -> DataFrame:
+    """``(component, member, n_events)``: one row per ID, so a component that a
+    placeholder ID has merged is spread over tasks."""
+    counted = edge_counts(events).checkpoint()
+    comps = connected_components(counted, reuse=True)
+    firsts = counted.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), "n")
+    counts = firsts.join(comps, "id").groupBy("component").agg(F.sum("n").alias("n_events"))
+    return join_back(comps, counts, "component").select("component", F.col("id").alias("member"), "n_events")
+
+
 def overloaded_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
     """IDs sharing rows with at least ``min_linked`` distinct other IDs.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens import sinks
 from adlens.operators import apps, identity, ingest, logsql, places, reports, tags
 from adlens.operators.funnel import funnel_sql
-from adlens.sources.tables import read_raw_lines
+from adlens.sources.tables import read_lookup, read_raw_lines
 from adlens.streaming import messages
 
 
@@ -81,21 +81,25 @@ def report_text_job(spark: SparkSession, events_path: str, report: str, out_path
 
 
 def event_tags_job(spark: SparkSession, events_path: str, catalog_path: str, stop_words_path: str,
-                   out_path: str) -> DataFrame:
-    """Tag lists of identifiable events, one text line per event."""
+                   out_path: str, lookup_fmt: str = "parquet") -> DataFrame:
+    """Tag lists of identifiable events, one text line per event.
+
+    ``lookup_fmt='text'`` reads the app dictionary and stop words from plain
+    text files, as do the other jobs that take it."""
     df = tags.event_tags(spark.read.parquet(events_path),
-                         apps.app_dictionary(spark.read.parquet(catalog_path)),
-                         spark.read.parquet(stop_words_path))
+                         apps.app_dictionary(read_lookup(spark, catalog_path, "line", lookup_fmt)),
+                         read_lookup(spark, stop_words_path, "word", lookup_fmt))
     sinks.write_delimited_text(df, out_path)
     return df
 
 
 def daily_profiles_job(spark: SparkSession, events_path: str, catalog_path: str, stop_words_path: str,
-                       cache_path: str, table_path: str, day: str) -> DataFrame:
+                       cache_path: str, table_path: str, day: str,
+                       lookup_fmt: str = "parquet") -> DataFrame:
     """Unified profiles written as ``day`` of the day-partitioned profile table."""
     profiles = identity.unified_profiles(
-        spark.read.parquet(events_path), apps.app_dictionary(spark.read.parquet(catalog_path)),
-        spark.read.parquet(stop_words_path), spark.read.parquet(cache_path))
+        spark.read.parquet(events_path), apps.app_dictionary(read_lookup(spark, catalog_path, "line", lookup_fmt)),
+        read_lookup(spark, stop_words_path, "word", lookup_fmt), spark.read.parquet(cache_path))
     return sinks.write_day_partition(profiles, table_path, day)
 
 
@@ -109,7 +113,7 @@ def area_cache_refresh_job(spark: SparkSession, events_path: str, cache_path: st
 
 
 def stream_echo_job(spark: SparkSession, brokers: str, topics: str, sink_path: str, checkpoint: str,
-                    partitions: int | None = None, trigger: str = f"{messages.BATCH_SECONDS} seconds"):
+                    partitions: int, trigger: str = f"{messages.BATCH_SECONDS} seconds"):
     """Consume the topic continuously from the earliest offset, capped per
     batch, delivering every message to a Parquet folder exactly once.
     Returns the running StreamingQuery."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens.operators import approx, apps, identity, ingest, logsql, places, reports, tags
 from adlens.sources import geo
 from adlens.streaming import messages
-from adlens.sources.tables import read_events, read_table
+from adlens.sources.tables import read_events, read_table, table_path
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -218,6 +218,11 @@ def component_members(spark: SparkSession, base_dir: str) -> DataFrame:
     return identity.component_members(_events(spark, base_dir))
 
 
+def component_member_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per component: one row for each member ID, with the number of events."""
+    return identity.component_member_rows(_events(spark, base_dir))
+
+
 def overloaded_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """IDs linked to at least 50 other IDs, such as shared placeholder values."""
     return identity.overloaded_ids(_events(spark, base_dir), 50)
@@ -324,15 +329,15 @@ def daily_profile_write(spark: SparkSession, base_dir: str, day: str | None = No
     """Write unified profiles as one day of the day-partitioned profile table.
 
     ``day`` defaults to the last request day in the log; ``table_path``
-    defaults to ``profile_table`` under the session's checkpoint folder.
+    defaults to ``profile_table`` in the folder that ``spark.checkpoint.dir`` names.
     Returns the rows now stored for that day.
     """
-    from adlens.session import checkpoint_root
+    from adlens.session import shared_folder
     from adlens.sinks import read_day_partition, write_day_partition
 
     events = _events(spark, base_dir)
     day = day or latest_request_day(events) or "1970-01-01"
-    table_path = table_path or f"{checkpoint_root(spark).rstrip('/')}/profile_table"
+    table_path = table_path or f"{shared_folder(spark)}/profile_table"
     profiles = identity.unified_profiles(events, _dictionary(spark, base_dir),
                                          _stop_words(spark, base_dir), _cache(spark, base_dir))
     write_day_partition(profiles, table_path, day)
@@ -346,7 +351,7 @@ def _delivered(spark: SparkSession, base_dir: str) -> DataFrame:
     from adlens.session import work_path
 
     run = work_path(spark, "messages")
-    stream = messages.replay_stream(spark, base_dir, "log_messages.parquet")
+    stream = messages.replay_table(spark, table_path(base_dir, "log_messages"))
     messages.deliver_messages(stream, f"{run}/delivered", f"{run}/checkpoint").awaitTermination()
     return spark.read.schema(messages.MESSAGE_SCHEMA).parquet(f"{run}/delivered")
 
@@ -374,7 +379,7 @@ def _stream_report(spark: SparkSession, base_dir: str, keys: list, key_schema: s
     from adlens.session import work_path
 
     run = work_path(spark, "stream-funnel")
-    stream = messages.replay_stream(spark, base_dir, "log_messages.parquet")
+    stream = messages.replay_table(spark, table_path(base_dir, "log_messages"))
     messages.stream_funnel(stream, keys, f"{run}/report", f"{run}/checkpoint").awaitTermination()
     return messages.latest_batch(spark, f"{run}/report", f"{key_schema}, {_FUNNEL_COLUMNS}")
 
@@ -395,7 +400,7 @@ def stream_event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     from adlens.session import work_path
 
     run = work_path(spark, "stream-tags")
-    stream = messages.replay_stream(spark, base_dir, "log_messages.parquet")
+    stream = messages.replay_table(spark, table_path(base_dir, "log_messages"))
     messages.stream_event_tags(stream, _dictionary(spark, base_dir), _stop_words(spark, base_dir),
                                f"{run}/tags", f"{run}/checkpoint").awaitTermination()
     return messages.all_batches(

@@ -83,6 +83,24 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     return df, False
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Join rows with a table that was aggregated by the same keys.
+
+    The aggregated side is already partitioned by the keys, and Spark would
+    reuse that, which rules out splitting a skewed partition.  The added hash
+    of the keys makes it shuffle both sides for the join, so adaptive
+    execution can split a key that holds a large share of the rows.
+    """
+    extra = F.xxhash64(*keys).alias("_h")
+    return rows.select("*", extra).join(per_key.select("*", extra), [*keys, "_h"], how).drop("_h")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, the same for every session
+    (``checkpoint_root`` is a subfolder that each session makes anew)."""
+    return checkpoint_root(spark).rstrip("/").rpartition("/")[0]
+
+
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Suggested session settings for a job reading ``input_bytes``.
 
@@ -101,6 +119,8 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),
+        # Larger generated methods are interpreted by the JVM; plain operators are faster.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
         # Remove the per-round component checkpoints once they are unreachable.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

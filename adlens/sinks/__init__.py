@@ -86,15 +86,13 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 def write_day_partition(df: DataFrame, path: str, day: str, column: str = "day") -> DataFrame:
     """Replace one day of a day-partitioned Parquet table.
 
-    The table is created on first use; only the ``day`` partition is
-    rewritten (dynamic partition overwrite), other days stay as they are,
-    and writing the same rows twice leaves the same table.  Returns the rows
+    The table is created on first use; only the folder of ``day`` is
+    rewritten, also by no rows at all, other days stay as they are, and
+    writing the same rows twice leaves the same table.  Returns the rows
     written, with the ``day`` column.
     """
-    rows = df.withColumn(column, F.lit(day))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-    return rows
+    df.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={day}")
+    return df.withColumn(column, F.lit(day))
 
 
 def read_day_partition(spark: SparkSession, path: str, schema: str, day: str, column: str = "day") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -25,14 +25,32 @@ def read_raw_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     """Raw collector lines.
 
     ``fmt='parquet'`` reads a table of ``(file_name, line_no, line)``;
-    ``fmt='text'`` reads plain log files, naming each line by its file and
-    keeping ``line_no`` NULL (text files carry no line numbers once split).
+    ``fmt='text'`` reads plain log files.
     """
     if fmt == "parquet":
         return spark.read.parquet(path)
-    return (
-        spark.read.text(path)
-        .select(F.input_file_name().alias("file_name"),
-                F.lit(None).cast("bigint").alias("line_no"),
-                F.col("value").alias("line"))
-    )
+    return read_text_lines(spark, path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of plain text files, lines counted from 1.
+
+    Tasks read blocks of files.  Lines are numbered within their block, and
+    the lines of the blocks before it in the file are added.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    return lines.join(blocks, ["file_name", "block"]).select(
+        "file_name", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
+
+
+def read_lookup(spark: SparkSession, path: str, column: str, fmt: str = "parquet") -> DataFrame:
+    """A lookup table: Parquet, or with ``fmt='text'`` the lines of text files
+    as ``line_no`` and ``column``."""
+    if fmt == "parquet":
+        return spark.read.parquet(path)
+    return read_text_lines(spark, path).select("line_no", F.col("line").alias(column))

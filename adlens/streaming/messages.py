@@ -41,25 +41,22 @@ RATE_PER_PARTITION = 100
 BATCH_SECONDS = 3
 
 
-def kafka_options(brokers: str, topics: str, partitions: int | None = None,
+def kafka_options(brokers: str, topics: str, partitions: int,
                   rate_per_partition: int = RATE_PER_PARTITION,
                   batch_seconds: int = BATCH_SECONDS,
                   starting_offsets: str = "earliest") -> dict[str, str]:
     """Source options for the Kafka reader.
 
-    Kafka's cap is a total per trigger; with ``partitions`` known it is
-    ``rate x interval x partitions``, which Spark spreads over partitions in
+    Kafka's cap is a total per trigger: ``rate x interval x partitions``, which Spark spreads over partitions in
     proportion to their backlog.
     """
-    opts = {
+    return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": topics,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",  # expired messages stop the stream instead of vanishing
+        "maxOffsetsPerTrigger": str(rate_per_partition * batch_seconds * partitions),
     }
-    if partitions:
-        opts["maxOffsetsPerTrigger"] = str(rate_per_partition * batch_seconds * partitions)
-    return opts
 
 
 def kafka_stream(spark: SparkSession, brokers: str, topics: str, **kwargs) -> DataFrame:
@@ -83,6 +80,16 @@ def replay_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return reader.parquet(folder)
 
 
+def replay_table(spark: SparkSession, path: str) -> DataFrame:
+    """A message table as a stream: one Parquet file or a folder of part files.
+
+    A file source streams folders; as a pattern that matches only ``path``,
+    either kind is found.  Raises when there is no such table.
+    """
+    spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def _trigger(writer, trigger: str | None):
     if trigger is None or trigger == "available_now":
         return writer.trigger(availableNow=True)

@@ -74,6 +74,8 @@ def test_identity_fixture(spark):
     assert {r["component"]: r["weight"] for r in prof} == {"ID: f": 3, "IM: Aa": 1, "IM: BB": 1}
     members = {r["component"]: (r["members"], r["n_events"]) for r in identity.component_members(events).collect()}
     assert members["ID: f"] == (["ID: f", "IM: 1", "MC: m"], 3)
+    rows = sorted(map(tuple, identity.component_member_rows(events).collect()))
+    assert rows == sorted((c, m, n) for c, (ms, n) in members.items() for m in ms)
 
 
 def test_overloaded_ids(spark):

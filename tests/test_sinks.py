@@ -71,3 +71,30 @@ def test_daily_profile_write_query(spark, scratch, sf001):
     kept = sinks.read_day_partition(spark, table, "component string, tag string, weight bigint, day string",
                                     "2026-10-31")
     assert [tuple(r) for r in kept.collect()] == [("c0", "t0", 5, "2026-10-31")]
+
+
+def test_an_empty_day_replaces_the_old_one(spark, scratch):
+    from adlens.sinks import read_day_partition, write_day_partition
+
+    rows = spark.createDataFrame([("a",), ("b",)], "k string")
+    write_day_partition(rows, scratch, "2026-11-01")
+    write_day_partition(rows, scratch, "2026-11-02")
+    write_day_partition(rows.limit(0), scratch, "2026-11-01")
+    assert read_day_partition(spark, scratch, "k string, day string", "2026-11-01").count() == 0
+    assert read_day_partition(spark, scratch, "k string, day string", "2026-11-02").count() == 2
+
+
+def test_text_lines_are_numbered_across_blocks(spark, scratch):
+    from adlens.sources.tables import read_text_lines
+
+    lines = [f"line {i}" for i in range(1, 3001)]
+    with open(f"{scratch}/log.txt", "w") as file:
+        file.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        read = read_text_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [r["line"] for r in sorted(read, key=lambda r: r["line_no"])] == lines
+    assert {r["line_no"] for r in read} == set(range(1, 3001))

@@ -65,3 +65,12 @@ def test_kafka_options():
     assert opts["startingOffsets"] == "earliest"
     assert opts["maxOffsetsPerTrigger"] == str(100 * 3 * 4)
     assert opts["subscribe"] == "rtb-bidlog"
+
+
+def test_streams_read_tables_that_are_folders(spark, sf001, scratch):
+    from adlens.plans import queries as q
+
+    spark.read.parquet(f"{sf001}/log_messages.parquet").repartition(3).write.parquet(f"{scratch}/log_messages.parquet")
+    as_file = sorted(map(tuple, q.stream_positions(spark, sf001).collect()))
+    assert as_file and sorted(map(tuple, q.stream_positions(spark, scratch).collect())) == as_file
+    assert q.stream_region_funnel(spark, scratch).count() == q.stream_region_funnel(spark, sf001).count() > 0
