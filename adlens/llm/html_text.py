@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.near_groups import BROADCAST_BYTES, join_back
-from adlens.session import bounded_broadcast
+from adlens.llm.near_groups import BROADCAST_BYTES
+from adlens.session import bounded_broadcast, checkpoint_root, join_back
 from adlens.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -133,6 +133,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     ``text`` is empty for a NULL or empty page.  Pages without a host in their
     url vote together.
     """
+    checkpoint_root(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     agreed, small = bounded_broadcast(host_paths(pages).checkpoint(), BROADCAST_BYTES)
@@ -150,7 +151,4 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of the whole ``pages`` table."""
-    from adlens.session import checkpoint_root
-
-    checkpoint_root(spark)
     return page_texts(read_table(spark, base_dir, "pages"))

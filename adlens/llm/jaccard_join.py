@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import near_groups, texthash
 from adlens.operators.identity import connected_components
-from adlens.session import checkpoint_root
+from adlens.session import checkpoint_root, join_back
 from adlens.sources.tables import read_table
 
 SKETCH = 64
@@ -50,7 +50,7 @@ def sketch_keys(sets: DataFrame) -> DataFrame:
     most frequent ones, from rows ``(id, n, sketch)``."""
     shingles = sets.select("id", "n", F.explode("sketch").alias("key"))
     often = shingles.groupBy("key").agg(F.count(F.lit(1)).alias("f")).where("f > 1")
-    ranked = near_groups.join_back(shingles, often, "key").groupBy("id", "n") \
+    ranked = join_back(shingles, often, "key").groupBy("id", "n") \
         .agg(F.sort_array(F.collect_list(F.struct("f", "key")), asc=False).alias("keys"))
     # A small set shares at least three quarters of its shingles: keep one of those.
     spare = F.least(F.lit(SPARE), F.ceil(F.col("n") * 3 / 4) - 1).cast("int")
@@ -81,7 +81,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     labels = distinct.select("d1", "d2", "id").join(groups, "id", "left").select(
         "d1", "d2", F.coalesce("component", "id").alias("component_id"))
-    return near_groups.join_back(sets.drop("sketch", "version"), labels, "d1", "d2", how="left").select(
+    return join_back(sets.drop("sketch", "version"), labels, "d1", "d2", how="left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
         .when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
 

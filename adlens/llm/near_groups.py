@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.identity import connected_components
-from adlens.session import bounded_broadcast
+from adlens.session import bounded_broadcast, join_back
 
 # Set elements in one block of a cluster: about 1 MB of hashes.
 BLOCK_ELEMENTS = 1 << 17
@@ -31,16 +31,6 @@ BLOCK_ELEMENTS = 1 << 17
 BROADCAST_BYTES = 32 << 20
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join rows with a table that was aggregated by the same keys.
-
-    The added hash of the keys makes Spark shuffle both sides for the join, so
-    adaptive execution can split a key that holds a large share of the rows.
-    """
-    extra = F.xxhash64(*keys).alias("_h")
-    return rows.select("*", extra).join(per_key.select("*", extra), [*keys, "_h"], how).drop("_h")
-
-
 def find_links(sets: list[np.ndarray], percent: int = 75, side: np.ndarray | None = None) -> list[tuple[int, int]]:
     """A forest of links ``(i, j)`` that connects all sets linked by a Jaccard
     similarity of at least ``percent`` / 100.
@@ -55,6 +45,11 @@ def find_links(sets: list[np.ndarray], percent: int = 75, side: np.ndarray | Non
     """
     count = len(sets)
     sizes = np.array([len(s) for s in sets], np.int64)
+    if side is not None and len(set(side.tolist())) < 2:
+        return []
+    if count == 2:
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        return [(0, 1)] * bool(shared and shared * 100 >= (sizes.sum() - shared) * percent)
     values = np.concatenate(sets)
     owner = np.repeat(np.arange(count), sizes)
     order = np.argsort(values, kind="stable")
