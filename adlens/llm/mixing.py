@@ -93,7 +93,8 @@ def slots(sources: DataFrame, seed: int = 0) -> DataFrame:
                              "all": F.sum("slots").over(Window.partitionBy(F.lit(0)))}).where("slots > 0")
     # Numbers in two steps, so that no row holds all the slots of a large source.
     runs = plan.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / SHARD_SLOTS))))
-    runs = runs.repartition("source", "run")
+    # A fixed number of partitions: few rows come in, many go out.
+    runs = runs.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "run")
     first = F.col("run") * SHARD_SLOTS
     every = runs.withColumn("j", F.explode(F.sequence(first, F.least(first + SHARD_SLOTS, F.col("slots")) - 1)))
     every = every.withColumns({"pass": F.floor(F.col("j") / F.col("blocks")), "k": F.col("j") % F.col("blocks"),
@@ -111,7 +112,8 @@ def taken_pieces(rows: DataFrame, sources: DataFrame, seed: int = 0) -> DataFram
     pieces = rows.where("size > 0").select("source", "start", "size", F.explode(F.sequence(
         F.floor(F.col("start") / BLOCK_WORDS), F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS))).alias("block"))
     wanted = slots(sources, seed).withColumnsRenamed({"source": "_source", "block": "_block"})
-    both = pieces.join(wanted, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
+    # Spark takes the slots for few, as they come from few rows, and would broadcast them.
+    both = pieces.join(wanted.hint("merge"), F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
     a = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
     b = F.least(F.col("start") + F.col("size"), F.col("block") * BLOCK_WORDS + F.col("n_words"))
     return both.select("shard", "slot", "source", "start", (a - F.col("start")).alias("skip"), (b - a).alias("n")).where("n > 0")
