@@ -104,9 +104,14 @@ def table_slots(table: Table) -> np.ndarray:
 
 
 def encode(ids: np.ndarray) -> tuple[bytes, list[dict]]:
-    """A segment's table and blocks."""
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    table = Table(symbols.astype(np.int64), counts)
+    """A segment's table and blocks.
+
+    Ids number the entries of a vocabulary, so there is room for a count of each.
+    """
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = (np.cumsum(counts > 0) - 1)[ids]
+    table = Table(symbols, counts[symbols])
     return table.to_bytes(), [encode_block(places[a: a + BLOCK_TOKENS], table) for a in range(0, len(ids), BLOCK_TOKENS)]
 
 
