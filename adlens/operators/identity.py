@@ -157,19 +157,21 @@ def component_member_rows(events: DataFrame) -> DataFrame:
 def overloaded_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
     """IDs sharing rows with at least ``min_linked`` distinct other IDs.
 
-    Pairs are formed only inside one event's list (at most 15 IDs, so at
-    most 225 pairs per event, self pairs included) and counted by a hash
-    aggregate spread over all pairs; per ID, the self pair's count is the
-    number of rows holding it and the other pairs are its distinct partners.
-    A placeholder ID with millions of partners never becomes one list.
+    Events with the same IDs are counted once, with their number.  An ID has
+    at most as many partners as its lists have other places, so IDs below
+    ``min_linked`` places go before any pair is formed.  Pairs stay inside one
+    list (at most 15 IDs) and are counted by aggregation: a placeholder ID
+    with millions of partners never becomes one list.
     """
-    ids = with_user_ids(events).where(F.size("user_ids") > 0) \
-        .select(F.array_distinct("user_ids").alias("l"))
-    pairs = ids.select(F.explode("l").alias("id"), "l").select("id", F.explode("l").alias("other"))
-    per_pair = pairs.groupBy("id", "other").agg(F.count(F.lit(1)).alias("n"))
-    per_id = per_pair.groupBy("id").agg(
-        F.sum(F.when(F.col("id") == F.col("other"), F.col("n"))).alias("n_rows"),
-        F.count_if(F.col("id") != F.col("other")).alias("n_linked"))
+    checkpoint_root(events.sparkSession)
+    lists = with_user_ids(events).where(F.size("user_ids") > 0) \
+        .groupBy(F.array_sort(F.array_distinct("user_ids")).alias("l")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    holders = lists.select(F.explode("l").alias("id"), "l", "n")
+    busy = holders.groupBy("id").agg(F.sum("n").alias("n_rows"), F.sum(F.size("l") - 1).alias("places")) \
+        .where(F.col("places") >= min_linked).drop("places")
+    pairs = join_back(holders.drop("n"), busy, "id").select("id", "n_rows", F.explode("l").alias("other"))
+    per_id = pairs.where(F.col("id") != F.col("other")).distinct() \
+        .groupBy("id", "n_rows").agg(F.count(F.lit(1)).alias("n_linked"))
     return per_id.where(F.col("n_linked") >= min_linked).select("id", "n_rows", "n_linked")
 
 

@@ -82,6 +82,11 @@ def test_overloaded_ids(spark):
     rows = [dict(imei="000", mac=f"m{i}") for i in range(60)] + [dict(imei="x", mac="y")]
     out = identity.overloaded_ids(make_events(spark, rows), 50).collect()
     assert [(r["id"], r["n_rows"], r["n_linked"]) for r in out] == [("IM: 000", 60, 60)]
+    # Repeated events add rows but no partners, however many there are.
+    rows = rows[:49] * 2 + [dict(imei="000")]
+    assert identity.overloaded_ids(make_events(spark, rows), 50).count() == 0
+    out = identity.overloaded_ids(make_events(spark, rows), 49).collect()
+    assert [(r["id"], r["n_rows"], r["n_linked"]) for r in out] == [("IM: 000", 99, 49)]
 
 
 def test_profile_weight_is_conserved(spark, sf001):
