@@ -93,6 +93,23 @@ def find_links(sets: list[np.ndarray], percent: int = 75, side: np.ndarray | Non
     return links
 
 
+def rooted(links: list[tuple[int, int]], ids: list) -> list[tuple]:
+    """``(smallest id, id)`` for the other members of each linked group: ready
+    stars, which leave ``connected_components`` little to do."""
+    group: dict[int, list[int]] = {}
+    for i, j in links:
+        a, b = group.setdefault(i, [i]), group.setdefault(j, [j])
+        if a is b:
+            continue
+        if len(a) < len(b):
+            a, b = b, a
+        a += b
+        group.update(dict.fromkeys(b, a))
+    groups = {id(members): members for members in group.values()}.values()
+    least = [min(members, key=ids.__getitem__) for members in groups]
+    return [(ids[first], ids[k]) for first, members in zip(least, groups) for k in members if k != first]
+
+
 def candidate_clusters(keys: DataFrame) -> DataFrame:
     """``(id, cluster)`` for every item that shares a key with another one,
     from rows ``(id, key)``: items with a common key are in one cluster."""
@@ -141,7 +158,7 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[dict
 
 def search_clusters(items: DataFrame, members: DataFrame, keys: list[str],
                     make_sets: Callable[[list], list[np.ndarray]], percent: int = 75) -> DataFrame:
-    """Links ``(src, dst)`` among the members, exact on their full sets.
+    """``(src, dst)`` pairs that connect all members linked on their full sets.
 
     ``items`` has ``text`` and the key columns that name a member's text.
     """
@@ -155,10 +172,8 @@ def search_clusters(items: DataFrame, members: DataFrame, keys: list[str],
             across = group["a"][0] != group["b"][0]
             found = find_links(make_sets(group["text"]), percent, np.array(group["side"]) if across else None)
             if found:
-                ids = group["id"]
                 kinds = pa.int64() if kind == "bigint" else pa.binary()
-                yield pa.record_batch([pa.array([ids[i] for i, _ in found], kinds),
-                                       pa.array([ids[j] for _, j in found], kinds)], ["src", "dst"])
+                yield pa.record_batch([pa.array(x, kinds) for x in zip(*rooted(found, group["id"]))], ["src", "dst"])
 
     near = texts.repartition("cluster", "a", "b").sortWithinPartitions("cluster", "a", "b")
     return near.mapInArrow(search, arrow.schema)
