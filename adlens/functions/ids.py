@@ -60,6 +60,11 @@ def all_user_ids() -> Column:
     return F.array_compact(F.array(*[_keyed(c, p) for c, p in ALL_ID_PREFIXES]))
 
 
+def list_digest(ids: Column) -> Column:
+    """A short key that stands for an ID list; NULL for an empty list."""
+    return F.when(F.size(ids) > 0, F.sha2(F.to_json(ids), 256))
+
+
 def _keyed_sql(column: str, prefix: str) -> str:
     from adlens.functions.text import not_blank_sql
     return f"CASE WHEN {not_blank_sql(column)} THEN '{prefix}: ' || {column} END"

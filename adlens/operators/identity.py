@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.ids import all_user_ids
+from adlens.functions.ids import all_user_ids, list_digest
 from adlens.session import checkpoint_root, join_back
 
 MAX_ROUNDS = 64
@@ -177,12 +177,17 @@ def overloaded_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
 
 def id_list_tag_totals(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
                        cache: DataFrame) -> DataFrame:
-    """Tag weights per exact ID list (equal lists only; overlaps stay apart)."""
+    """Tag weights per exact ID list (equal lists only; overlaps stay apart).
+
+    Sums are keyed by the list's digest; the lists themselves join the result."""
     from adlens.operators.tags import profile_tag_rows
 
     ids = all_user_ids()
-    rows = profile_tag_rows(events.where(F.size(ids) > 0), ids, dictionary, stop_words, cache)
-    return rows.select(F.col("key").alias("user_ids"), "tag", "weight")
+    identified = events.where(F.size(ids) > 0)
+    rows = profile_tag_rows(identified, list_digest(ids), dictionary, stop_words, cache)
+    lists = identified.select(ids.alias("user_ids")).groupBy(list_digest(F.col("user_ids")).alias("key")) \
+        .agg(F.first("user_ids").alias("user_ids"))
+    return join_back(rows, lists, "key").select("user_ids", "tag", "weight")
 
 
 def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,

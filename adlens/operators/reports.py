@@ -9,12 +9,15 @@ nine measure inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions import labels
+from adlens.functions.ids import primary_user_id, primary_user_id_sql
+from adlens.functions.times import clock_seconds, text_hour, text_time, text_time_sql
 from adlens.operators.apps import RESOLVED_APP_SQL, resolve_app
 from adlens.operators.funnel import finish_partials, funnel, funnel_partials, funnel_sql
+from adlens.schema import LOG_FIELDS
 
 REGION_KEYS = ["provincename", "cityname"]
 
@@ -56,26 +59,9 @@ def channel_funnel(events: DataFrame) -> DataFrame:
     return funnel(events, ["storeurl"])
 
 
-_HOUR_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
-
-def request_hour(col: str = "requestdate") -> Column:
-    """Hour of a 'yyyy-MM-dd HH:mm:ss' request time (timestamp without time
-    zone); NULL for any other text."""
-    t = F.col(col)
-
-    def part(start: int, length: int) -> Column:
-        return F.substr(t, F.lit(start), F.lit(length)).try_cast("int")
-
-    valid_time = (part(12, 2) <= 23) & (part(15, 2) <= 59) & (part(18, 2) <= 59)
-    full = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    hour = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), F.lit(0), F.lit(0))
-    return F.when(t.rlike(_HOUR_TEXT) & valid_time & full.isNotNull(), hour)
-
-
 def hourly_funnel(events: DataFrame) -> DataFrame:
     """Strict funnel per request hour."""
-    return funnel(events, [request_hour().alias("hour")])
+    return funnel(events, [text_hour("requestdate").alias("hour")])
 
 
 def region_volume(events: DataFrame) -> DataFrame:
@@ -105,6 +91,30 @@ def resolved_app_funnel(events: DataFrame, dictionary: DataFrame) -> DataFrame:
     return finish_partials(resolved, ["app"])
 
 
+def app_reach_by_day(events: DataFrame) -> DataFrame:
+    """Distinct devices per (app ID, request day), by their primary ID.
+
+    Devices are reduced per (app, day, device) first, so a hot app is spread
+    over tasks and repeats are combined before the shuffle.  Text that is no
+    valid time has the NULL day.
+    """
+    day = text_time("requestdate").cast("date")
+    return events.groupBy("appid", day.alias("day")).agg(F.count_distinct(primary_user_id()).alias("devices"))
+
+
+def late_message_hours(messages: DataFrame) -> DataFrame:
+    """Messages per request hour and whole hours from request to arrival.
+
+    The request time is read from the raw record; messages without one are
+    counted under a NULL hour and delay.
+    """
+    text = F.get(F.split("value", ",", -1), [name for name, _ in LOG_FIELDS].index("requestdate"))
+    asked = text_time(text)
+    delay = F.floor((clock_seconds(F.col("produced_at")) - clock_seconds(asked)) / 3600)
+    return messages.groupBy(text_hour(text).alias("hour"), delay.alias("delay_hours")) \
+        .agg(F.count(F.lit(1)).alias("messages"))
+
+
 # --- the same reports as SQL over a view named bid_events -------------------
 
 REGION_VOLUME_SQL = """
@@ -151,10 +161,19 @@ OS_FUNNEL_BY_CLIENT_SQL = funnel_sql(
 )
 MEDIA_FUNNEL_SQL = funnel_sql("appname", "appname")
 CHANNEL_FUNNEL_SQL = funnel_sql("storeurl", "storeurl")
-REQUEST_HOUR_SQL = (
-    "CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-    "THEN CAST(date_trunc('hour', try_strptime(requestdate, '%Y-%m-%d %H:%M:%S')) AS TIMESTAMP) END"
-)
+REQUEST_HOUR_SQL = f"CAST(date_trunc('hour', {text_time_sql('requestdate')}) AS TIMESTAMP)"
 HOURLY_FUNNEL_SQL = funnel_sql(f"{REQUEST_HOUR_SQL} AS hour", "1")
 
 RESOLVED_APP_FUNNEL_SQL = funnel_sql("app", "app", table=f"({RESOLVED_APP_SQL})")
+
+APP_REACH_BY_DAY_SQL = f"""
+SELECT appid, CAST({text_time_sql('requestdate')} AS DATE) AS day, count(DISTINCT {primary_user_id_sql()}) AS devices
+FROM bid_events GROUP BY 1, 2
+"""
+
+LATE_MESSAGE_HOURS_SQL = f"""
+SELECT CAST(date_trunc('hour', t) AS TIMESTAMP) AS hour,
+  CAST(floor((epoch_us(produced_at) - epoch_us(t)) / 3600000000) AS BIGINT) AS delay_hours, count(*) AS messages
+FROM (SELECT produced_at, {text_time_sql("string_split(value, ',')[12]")} AS t FROM log_messages)
+GROUP BY 1, 2
+"""

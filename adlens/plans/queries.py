@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adlens.operators import approx, apps, identity, ingest, logsql, places, reports, tags
+from adlens.functions.times import text_hour
+from adlens.operators import approx, apps, identity, ingest, logsql, people, places, reports, tags
 from adlens.sources import geo
 from adlens.streaming import messages
 from adlens.sources.tables import read_events, read_table, table_path
@@ -103,6 +104,16 @@ def hourly_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.hourly_funnel(_events(spark, base_dir))
 
 
+def app_reach_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct devices that each app reached per request day."""
+    return reports.app_reach_by_day(_events(spark, base_dir))
+
+
+def late_message_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per request hour and hours of delay, to see how late the topic delivers."""
+    return reports.late_message_hours(read_table(spark, base_dir, "log_messages"))
+
+
 def resolved_app_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strict funnel per app, blank names filled from the dictionary, then the app ID."""
     return reports.resolved_app_funnel(_events(spark, base_dir), _dictionary(spark, base_dir))
@@ -240,6 +251,24 @@ def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
                                      _stop_words(spark, base_dir), _cache(spark, base_dir))
 
 
+# --- people -----------------------------------------------------------------
+
+def order_reach_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad order: how many people saw its ads how many times."""
+    return people.order_reach_frequency(_events(spark, base_dir))
+
+
+def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click with the last impression the same person saw from the same advertiser."""
+    return people.click_attribution(_events(spark, base_dir))
+
+
+def lookalike_people(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People who never clicked, scored by how much their tags resemble those of people who did."""
+    return people.lookalike_people(_events(spark, base_dir), _dictionary(spark, base_dir),
+                                   _stop_words(spark, base_dir), _cache(spark, base_dir))
+
+
 # --- places -----------------------------------------------------------------
 
 def event_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,7 +350,7 @@ PROFILE_SCHEMA = "component string, tag string, weight bigint, day string"
 def latest_request_day(events: DataFrame):
     """The last calendar day with a well-formed request time, as text."""
     from pyspark.sql import functions as F
-    return events.agg(F.date_format(F.max(reports.request_hour()), "yyyy-MM-dd")).first()[0]
+    return events.agg(F.date_format(F.max(text_hour("requestdate")), "yyyy-MM-dd")).first()[0]
 
 
 def daily_profile_write(spark: SparkSession, base_dir: str, day: str | None = None,
@@ -392,7 +421,7 @@ def stream_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_hourly_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly funnel kept current from the message stream, late messages included."""
-    return _stream_report(spark, base_dir, [reports.request_hour().alias("hour")], "hour timestamp_ntz")
+    return _stream_report(spark, base_dir, [text_hour("requestdate").alias("hour")], "hour timestamp_ntz")
 
 
 def stream_event_tags(spark: SparkSession, base_dir: str) -> DataFrame:

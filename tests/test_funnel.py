@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from adlens.functions.times import text_hour
 from adlens.operators import reports
 from adlens.operators.funnel import MEASURES, funnel
 from adlens.schema import EVENT_SCHEMA
@@ -74,7 +75,7 @@ def test_repartitioning_changes_nothing(spark, sf001):
 def test_hour_key(spark):
     df = spark.createDataFrame([("2026-11-01 10:59:59",), ("2026-11-01 10:00:00",), (" 2026-11-01 10:00:00",),
                                 ("2026/11/01 10:00:00",), ("2026-02-30 10:00:00",), ("",), (None,)], "requestdate string")
-    out = df.select(reports.request_hour().alias("h")).collect()
+    out = df.select(text_hour("requestdate").alias("h")).collect()
     hours = [r["h"] for r in out]
     assert str(hours[0]) == "2026-11-01 10:00:00" and hours[0] == hours[1]
     assert hours[2:] == [None] * 5

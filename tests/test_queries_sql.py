@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from adlens.operators import apps, identity, ingest, logsql, places, reports, tags
+from adlens.operators import apps, identity, ingest, logsql, people, places, reports, tags
 from adlens.plans import queries as q
 from adlens.sources import geo
 from adlens.streaming import messages
@@ -27,6 +27,10 @@ CHECKED = {
     "channel_funnel": (q.channel_funnel, reports.CHANNEL_FUNNEL_SQL),
     "resolved_app_funnel": (q.resolved_app_funnel, reports.RESOLVED_APP_FUNNEL_SQL),
     "hourly_funnel": (q.hourly_funnel, reports.HOURLY_FUNNEL_SQL),
+    "app_reach_by_day": (q.app_reach_by_day, reports.APP_REACH_BY_DAY_SQL),
+    "late_message_hours": (q.late_message_hours, reports.LATE_MESSAGE_HOURS_SQL),
+    "order_reach_frequency": (q.order_reach_frequency, people.ORDER_REACH_FREQUENCY_SQL),
+    "click_attribution": (q.click_attribution, people.CLICK_ATTRIBUTION_SQL),
     "app_dictionary": (q.app_dictionary, apps.APP_DICTIONARY_SQL),
     "stop_word_set": (q.stop_word_set, apps.STOP_WORD_SET_SQL),
     "app_name_resolution": (q.app_name_resolution, apps.APP_NAME_RESOLUTION_SQL),
