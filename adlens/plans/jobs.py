@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adlens import sinks
 from adlens.operators import apps, identity, ingest, logsql, places, reports, tags
 from adlens.operators.funnel import funnel_sql
+from adlens.sources import geo
 from adlens.sources.tables import read_lookup, read_raw_lines
 from adlens.streaming import messages
 
@@ -24,8 +25,6 @@ def ingest_job(spark: SparkSession, raw_path: str, out_path: str, fmt: str = "te
     its file, line number and reason as a side table.  That side table is a
     second pass over the raw input (one pattern check per line, no typing);
     the two outputs have different shapes, so one write cannot serve both.
-    Text files carry no line numbers once split, so ``line_no`` is NULL for
-    ``fmt='text'``.
     """
     lines = read_raw_lines(spark, raw_path, fmt)
     events = ingest.ingest_lines(lines)
@@ -103,6 +102,27 @@ def daily_profiles_job(spark: SparkSession, events_path: str, catalog_path: str,
     return sinks.write_day_partition(profiles, table_path, day)
 
 
+def text_log_profiles_job(spark: SparkSession, log_path: str, catalog_path: str, stop_words_path: str,
+                          responses_path: str, cache_path: str, out_path: str, day: str) -> DataFrame:
+    """From plain text files to one day of the profile table.
+
+    Under ``out_path``: ``events`` (the typed log), ``quarantine`` (dropped
+    and zeroed lines with file and line number), ``area_cache`` (a new
+    snapshot, filled from the geocoder answers) and ``profiles``.  The typed
+    log is written once and read by the later steps, so text is parsed once.
+    Returns the stored ``(component, tag, weight)``.
+    """
+    ingest_job(spark, log_path, f"{out_path}/events", quarantine_path=f"{out_path}/quarantine")
+    events = spark.read.parquet(f"{out_path}/events")
+    sinks.write_snapshot(places.area_cache_refresh(events, spark.read.parquet(cache_path),
+                                                   geo.read_text_responses(spark, responses_path)),
+                         f"{out_path}/area_cache")
+    daily_profiles_job(spark, f"{out_path}/events", catalog_path, stop_words_path, f"{out_path}/area_cache",
+                       f"{out_path}/profiles", day, lookup_fmt="text")
+    stored = "component string, tag string, weight bigint, day string"
+    return sinks.read_day_partition(spark, f"{out_path}/profiles", stored, day).drop("day")
+
+
 def area_cache_refresh_job(spark: SparkSession, events_path: str, cache_path: str, responses_path: str,
                            snapshot_path: str) -> DataFrame:
     """Write the refreshed area cache as a new snapshot; the old one stays."""

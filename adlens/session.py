@@ -121,6 +121,8 @@ def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -
         "spark.sql.shuffle.partitions": str(shuffle),
         # Larger generated methods are interpreted by the JVM; plain operators are faster.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        # A JSON document that repeats a name is still a document; the last value counts.
+        "spark.sql.variant.allowDuplicateKeys": "true",
         # Remove the per-round component checkpoints once they are unreachable.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

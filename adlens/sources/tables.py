@@ -35,10 +35,11 @@ def read_raw_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(file_name, line_no, line)`` of plain text files, lines counted from 1.
 
-    Tasks read blocks of files.  Lines are numbered within their block, and
+    Tasks read blocks of files.  Only a line feed ends a line,
+    a carriage return before it stays.  Lines are numbered within their block, and
     the lines of the blocks before it in the file are added.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
     blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))

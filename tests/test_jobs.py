@@ -2,6 +2,7 @@ import os
 
 from adlens.plans import jobs
 from adlens.sinks import read_delimited_text
+from adlens.sources.tables import read_text_lines
 
 
 def test_ingest_and_reports(spark, scratch, sf001):
@@ -45,3 +46,11 @@ def test_tag_profile_and_cache_jobs(spark, scratch, sf001):
     snap = os.path.join(scratch, "cache-v2")
     fresh = jobs.area_cache_refresh_job(spark, events, cache, responses, snap)
     assert spark.read.parquet(snap).count() == fresh.count() >= spark.read.parquet(cache).count()
+
+
+def test_text_lines_end_at_line_feeds_only(spark, scratch):
+    path = os.path.join(scratch, "a.log")
+    with open(path, "wb") as f:
+        f.write(b"one\r\n\ntwo\rthree\n")
+    rows = read_text_lines(spark, path).select("line_no", "line").collect()
+    assert sorted(map(tuple, rows)) == [(1, "one\r"), (2, ""), (3, "two\rthree")]

@@ -96,3 +96,10 @@ def test_cache_lookup_and_refresh(spark, sf001):
     assert good.exceptAll(fresh).count() == 0
     todo = places.cells_to_resolve(events, cache)
     assert fresh.join(todo, "cell").count() == todo.count()
+
+
+def test_poi_values_keep_their_json_order(spark):
+    body = ('{"status": 1, "regeocode": {"pois": [3, {"businessarea": {"b": 1, "a": [true, null]}, "type": "x y"}, '
+            '{"businessarea": null, "type": 7}]}}')
+    rows = geo.poi_rows(spark.createDataFrame([(1, 100.0, 30.0, body)], "response_id long, long double, lat double, body string"))
+    assert sorted(map(tuple, rows.collect())) == [(1, 1, '{"b":1,"a":[true,null]}', "x y"), (1, 2, None, "7")]
