@@ -46,12 +46,6 @@ def trimmed_double_text(text) -> Column:
     return F.regexp_replace(_col(text), _EDGE_CONTROLS, "")
 
 
-def double_text_ok(text) -> Column:
-    """True when ``text`` is a valid floating literal after edge trimming."""
-    t = trimmed_double_text(text)
-    return t.rlike(DOUBLE_PATTERN) & t.try_cast("double").isNotNull()
-
-
 def parse_int(text) -> Column:
     """Integer value of ``text``; 0 when it is not a valid literal or NULL."""
     t = _col(text)

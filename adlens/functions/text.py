@@ -29,11 +29,6 @@ def not_blank(text) -> Column:
     return F.coalesce(_col(text).rlike(NOT_BLANK_PATTERN), F.lit(False))
 
 
-def is_blank(text) -> Column:
-    """True for NULL, '' and white-space-only text."""
-    return ~not_blank(text)
-
-
 def utf16_length(text) -> Column:
     """Length in UTF-16 code units: a character beyond U+FFFF counts twice."""
     return (F.octet_length(F.encode(_col(text), "UTF-16BE")) / 2).cast("int")

@@ -143,7 +143,7 @@ def tag_counts(events: DataFrame, taggers: list[Tagger]) -> DataFrame:
 
 # Largest stop list inlined into each task as one array value.
 INLINE_STOP_BYTES = 64 * 1024 * 1024
-INLINE_STOP_ROWS = 2_000_000
+INLINE_STOP_ROWS = 5_000  # a list this long is still searched quickly per keyword
 
 
 def event_tags(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,

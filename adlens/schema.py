@@ -44,20 +44,10 @@ LOG_FIELDS: list[tuple[str, str]] = [
 
 N_FIELDS = len(LOG_FIELDS)
 
-INT_FIELDS = [n for n, t in LOG_FIELDS if t == "int"]
-DOUBLE_FIELDS = [n for n, t in LOG_FIELDS if t == "double"]
-STRING_FIELDS = [n for n, t in LOG_FIELDS if t == "string"]
-
 _SPARK_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType()}
 
 EVENT_SCHEMA = T.StructType(
     [T.StructField(name, _SPARK_TYPES[kind], True) for name, kind in LOG_FIELDS]
 )
 
-# Columns the funnel measures read.
-FUNNEL_INPUTS = [
-    "requestmode", "processnode", "iseffective", "isbilling",
-    "isbid", "iswin", "adorderid", "winprice", "adpayment",
-]
-
 assert N_FIELDS == 85

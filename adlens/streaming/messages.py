@@ -127,10 +127,9 @@ def first_copies(delivered: DataFrame) -> DataFrame:
     a value retried many times is combined map-side.
     """
     order = F.struct("produced_at", "partition", "offset")
-    row = F.struct("topic", "partition", "offset", "msg_key", "value", "produced_at")
-    best = delivered.groupBy(F.col("msg_key").alias("_k"), F.col("value").alias("_v")).agg(
-        F.min_by(row, order).alias("m"))
-    return best.select("m.*")
+    row = F.struct("topic", "partition", "offset", "produced_at")
+    best = delivered.groupBy("msg_key", "value").agg(F.min_by(row, order).alias("m"))
+    return best.select("m.topic", "m.partition", "m.offset", "msg_key", "value", "m.produced_at")
 
 
 def _batch_writer(out: str, build: Callable[[DataFrame], DataFrame]):
