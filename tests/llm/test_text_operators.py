@@ -12,7 +12,7 @@ from adlens.llm import toxicity
 from adlens.llm.decontamination import contamination
 from adlens.llm.fingerprints import RUN, WINDOW, compare_with_next, winnow
 from adlens.llm.html_text import page_texts
-from adlens.llm.licenses import file_licenses
+from adlens.llm.licenses import TELLING, file_licenses, templates
 from adlens.llm.mixing import mixed_documents, mixed_texts, permuted, words_taken
 
 
@@ -127,3 +127,26 @@ def test_licences(spark):
         spark.createDataFrame([(*r, 5) for r in rows], "path string, text string, score int")).collect()), key=str)
     assert got == sorted([("a/LICENSE", "MIT", "a/LICENSE"), ("a/b/c/x.py", "MIT", "a/LICENSE"), ("a/b/c/x.py", "MIT", "a/LICENSE"),
                           ("a/b/y.py", "Apache-2.0", "a/b/y.py"), ("z.py", None, None), (None, None, None), ("c/COPYING", None, None)], key=str)
+
+
+def test_licence_headers_and_texts(spark):
+    def comment(text):
+        return "#!/bin/sh\n# Copyright 2020 A. Person\n#\n# " + text.replace("\n", "\n# ") + "\n\nrun the program with care\n"
+
+    assert all(re.search(TELLING, text) for _, text in templates())
+    full = {license: text for license, text in templates() if len(text) > 500}
+    rows = [(f"{k}/text", comment(text), license) for k, (license, text) in enumerate(full.items())]
+    rows += [(f"header/{k}", comment(text), license) for k, (license, text) in enumerate([
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007"),
+        ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999"),
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+                    "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.\n\n"
+                    "This program is distributed in the hope that it will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\n"
+                    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\nGNU General Public License for more details."),
+        ("GPL-2.0", "under the terms of version 2 of the GNU General Public License"), ("GPL-3.0", "Licensed under GPLv3"),
+        ("CC-BY-SA-4.0", "under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+        ("AGPL-3.0-or-later", "SPDX-License-Identifier: AGPL-3.0-or-later"),
+        ("(MIT OR Apache-2.0) AND ISC", "SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC"),
+        (None, "Permission to leave, and a licence to fish"), (None, "Unlike the MIT License")])]
+    got = file_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
+    assert {r["path"]: r["license"] for r in got} == {path: license for path, _, license in rows}
