@@ -5,7 +5,8 @@
    pages of one template name the same path.
 2. Pages vote per host; the votes are counted by an aggregation.
 3. Each page is read again at its host's path, or at its own best one where
-   it doesn't have that path.
+   it doesn't have that path; with the heading, introduction and further text
+   beside it, which often have containers of their own.
 
 Menus, headers, footers, side bars, notices, adverts, forms and reader
 comments inside the container are left out by their tags and classes.
@@ -41,20 +42,25 @@ LEFT_OUT_NAMES = re.compile(
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def text_blocks(html: str) -> list[tuple[str, str, int]]:
-    """``(path, text, characters in links)`` for each block of running text,
-    in page order, without what is left out."""
-    out: list[tuple[str, str, int]] = []
+# Shorter blocks are labels, dates and the like.
+SENTENCE = 80
+
+
+def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
+    """``(path, text, characters in links, running)`` for each block of text,
+    in page order, without what is left out.  ``running`` tells sentences and
+    the page's heading from labels and links."""
+    out: list[tuple[str, str, int, bool]] = []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
     text: list[str] = []
-    linked, in_link, at = 0, False, 0
+    linked, in_link, heading, at = 0, False, False, 0
 
     def end_block():
         nonlocal linked
         if text:
             words = " ".join(unescape("".join(text)).split())
             if words:
-                out.append((stack[-1][1], words, linked))
+                out.append((stack[-1][1], words, linked, heading or len(words) >= max(SENTENCE, 2 * linked)))
             text.clear()
         linked = 0
 
@@ -71,6 +77,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         if tag not in BREAKS:
             continue
         end_block()
+        heading = tag == "h1" and not found[2]
         if tag not in CONTAINERS:
             continue
         if found[2]:
@@ -90,14 +97,14 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     return out
 
 
-def best_path(blocks: list[tuple[str, str, int]]) -> str:
+def best_path(blocks: list[tuple[str, str, int, bool]]) -> str:
     """The path of the container with most running text.
 
     Text counts in full for its own container and half as much for each level
     above; text in links counts against it.
     """
     scores: dict[str, float] = {}
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         worth = len(text) - 2.0 * linked
         while path and abs(worth) >= 1:
             scores[path] = scores.get(path, 0) + worth
@@ -105,13 +112,46 @@ def best_path(blocks: list[tuple[str, str, int]]) -> str:
     return max(scores, key=lambda p: (scores[p], p), default="")
 
 
-def main_text(blocks: list[tuple[str, str, int]], path: str | None) -> str:
-    """The blocks inside ``path``, separated by an empty line."""
-    inside = [t for p, t, _ in blocks if path and (p == path or p.startswith(path + ">"))]
-    if not inside:
+def whole_path(blocks: list[tuple[str, str, int, bool]], path: str) -> str:
+    """``path`` or the container around it that has the rest of its text.
+
+    That is the article it is in.  Outside of articles it is the widest one, up
+    to ``main``, that adds mostly running text; links count five times against
+    it, as lists of other pages have running text too.
+    """
+    steps = path.split(">")
+    beside = [0] * (len(steps) + 1)  # by the number of steps in common
+    for other, text, linked, running in blocks:
+        common = 0
+        for a, b in zip(steps, other.split(">")):
+            if a != b:
+                break
+            common += 1
+        beside[common] += (len(text) if running else -len(text)) - 5 * linked
+    widest, added = len(steps), 0
+    for n in range(len(steps), 0, -1):
+        added += beside[n] if n < len(steps) else 0
+        if added > 0:
+            widest, added = n, 0
+        tag = steps[n - 1].partition(".")[0]
+        if tag == "article":
+            widest = n
+        if tag in ("article", "main"):
+            break
+    return ">".join(steps[:widest])
+
+
+def main_text(blocks: list[tuple[str, str, int, bool]], path: str | None) -> str:
+    """The blocks inside ``path`` and those that belong to them, separated by
+    an empty line."""
+    if not path or not any(_inside(b[0], path) for b in blocks):
         path = best_path(blocks)
-        inside = [t for p, t, _ in blocks if p == path or p.startswith(path + ">")]
-    return "\n\n".join(inside)
+    path = whole_path(blocks, path)
+    return "\n\n".join(b[1] for b in blocks if _inside(b[0], path))
+
+
+def _inside(path: str, container: str) -> bool:
+    return path == container or path.startswith(container + ">")
 
 
 def host_paths(pages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adlens.llm import toxicity
 from adlens.llm.decontamination import contamination
 from adlens.llm.fingerprints import RUN, WINDOW, compare_with_next, winnow
-from adlens.llm.html_text import page_texts
+from adlens.llm.html_text import main_text, page_texts, text_blocks
 from adlens.llm.licenses import TELLING, file_licenses, templates
 from adlens.llm.mixing import mixed_documents, mixed_texts, permuted, words_taken
 
@@ -108,6 +108,15 @@ def test_page_text(spark):
     assert [found[i]["text"] for i in (8, 9, 10)] == ["", "", "plain text"] and found[10]["n_chars"] == 10
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div", "section"])
+def test_page_text_in_several_containers(around):
+    intro, body, other = "An introduction to it. " * 40, "The body of the text. " * 140, "What another page is about, in a sentence or two of text. " * 2
+    page = (f"<html><body><div class=top><a href=/>Home</a></div><{around} class=page><h1>Title</h1><div class=intro>{intro}</div><div class=body><p>{body}</div></{around}>"
+            + f"<div class=latest><h3><a href=/x>The heading of another page</a></h3><p>{other}</div>" * 4 + "<div>All rights reserved</div></body></html>")
+    for path in (None, f">html>body>{around}.page>div.body"):
+        assert main_text(text_blocks(page), path) == f"Title\n\n{intro.strip()}\n\n{body.strip()}"
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     known = labels.where("doc_id % 4 != 0")
