@@ -9,7 +9,8 @@
    beside it, which often have containers of their own.
 
 Menus, headers, footers, side bars, notices, adverts, forms and reader
-comments inside the container are left out by their tags and classes.
+comments inside the container are left out by their tags and classes, unless
+the page's text itself is in such a container, as in a form around the page.
 """
 
 from __future__ import annotations
@@ -34,11 +35,19 @@ CONTAINERS = frozenset("article aside blockquote body center dd details dialog d
                        "header html main menu nav ol section table tbody td th tr ul".split())
 BREAKS = CONTAINERS | frozenset("address caption dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary thead tfoot".split())
 LEFT_OUT_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
+# Whole names, alone or with a word for their place or kind: "site-footer" and
+# "comment-list", but not "has-sidebar", "share-price" or "entry-header".
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal|"
+    r"(?<!\S)(?!(?:article|entry|page|post)[_-]header)"
+    r"(?:(?:article|bottom|entry|global|left|main|page|post|primary|right|secondary|site|top)[_-])*"
+    r"(?:ad|ads|advert|adverts|advertisement|sponsor|sponsored|promo|banner|cookie|cookies|consent|notice|popup|modal|"
     r"nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|side|widget|footer|header|masthead|"
     r"comment|comments|disqus|replies|related|recommended|share|sharing|social|subscribe|newsletter|login|search|pagination|pager)"
-    r"(?:$|[\s_-]|\d)", re.I)
+    r"(?:[_-]?(?:area|articles|banner|bar|block|box|buttons?|container|form|icons|inner|items?|links?|list|menu|nav|notice|"
+    r"panel|popup|posts|section|slot|thread|unit|widgets?|wrap|wrapper|\d++))*(?!\S)", re.I)
+# These are never the main text, however long they are.
+APART_TAGS = LEFT_OUT_TAGS - {"fieldset", "form"}
+APART_NAMES = re.compile(r"comment|disqus|replies|related|recommended|cookie|consent|footer", re.I)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -51,7 +60,9 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
     in page order, without what is left out.  ``running`` tells sentences and
     the page's heading from labels and links."""
     out: list[tuple[str, str, int, bool]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
+    stack: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, number of the innermost suspect
+    suspects = [(0, False)]  # containers that may be left out: the suspect around it, never main text
+    within: list[int] = []  # each block's suspect
     text: list[str] = []
     linked, in_link, heading, at = 0, False, False, 0
 
@@ -61,11 +72,12 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             words = " ".join(unescape("".join(text)).split())
             if words:
                 out.append((stack[-1][1], words, linked, heading or len(words) >= max(SENTENCE, 2 * linked)))
+                within.append(stack[-1][2])
             text.clear()
         linked = 0
 
     for found in TOKEN.finditer(html):
-        if found.start() > at and not stack[-1][2]:
+        if found.start() > at:
             text.append(html[at: found.start()])
             linked += (found.start() - at) * in_link
         at = found.end()
@@ -87,14 +99,27 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
                     break
         else:
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(found[4])} if found[4] else {}
-            left_out = stack[-1][2] or tag in LEFT_OUT_TAGS or (
-                tag not in ("html", "body") and any(LEFT_OUT_NAMES.search(n) for n in names.values()))
+            suspect = stack[-1][2]
+            listed = [] if tag in ("html", "body") else [m[0] for n in names.values() for m in LEFT_OUT_NAMES.finditer(n)]
+            if listed or tag in LEFT_OUT_TAGS:
+                suspects.append((suspect, tag in APART_TAGS or any(map(APART_NAMES.search, listed))))
+                suspect = len(suspects) - 1
             classes = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split()))
-            stack.append((tag, f"{stack[-1][1]}>{tag}{'.' + classes if classes else ''}", left_out))
-    if at < len(html) and not stack[-1][2]:
+            stack.append((tag, f"{stack[-1][1]}>{tag}{'.' + classes if classes else ''}", suspect))
+    if at < len(html):
         text.append(html[at:])
     end_block()
-    return out
+
+    size = [0] * len(suspects)
+    for block, k in zip(out, within):
+        size[k] += len(block[1]) * block[3]
+    for k in range(len(suspects) - 1, 0, -1):
+        around, apart = suspects[k]
+        size[around] += 0 if apart else size[k]
+    left_out = [False]
+    for (around, apart), n in zip(suspects[1:], size[1:]):
+        left_out.append(left_out[around] or apart or 2 * n <= size[0])
+    return [block for block, k in zip(out, within) if not left_out[k]]
 
 
 def best_path(blocks: list[tuple[str, str, int, bool]]) -> str:

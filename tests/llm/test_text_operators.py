@@ -117,6 +117,14 @@ def test_page_text_in_several_containers(around):
         assert main_text(text_blocks(page), path) == f"Title\n\n{intro.strip()}\n\n{body.strip()}"
 
 
+@pytest.mark.parametrize("around", ["div class='content has-sidebar'", "form action=/page", "div class='sidebar'", "div id=share-price"])
+def test_page_text_in_a_container_like_those_left_out(around):
+    text, comment = "The text of the page. " * 20, "What a reader has to say about it. " * 90
+    page = (f"<body><{around}><div class=site-nav>Home</div><div class=story><h1>Title</h1><p>{text}</div><div class=comment-list><p>{comment}</div>"
+            f"<div class='post-comments wide'><p>{comment}</div></{around.split()[0]}><footer>{comment}</footer></body>")
+    assert main_text(text_blocks(page), None) == f"Title\n\n{text.strip()}"
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     known = labels.where("doc_id % 4 != 0")
