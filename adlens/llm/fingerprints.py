@@ -21,8 +21,9 @@ from adlens.llm.near_groups import known_id, version
 from adlens.llm.texthash import runs
 from adlens.sources.tables import read_table
 
-RUN = 16
-WINDOW = 64
+# Matches of 23 characters are sure to be seen, so short texts can be compared too.
+RUN = 8
+WINDOW = 16
 _RANGES_PER_PARTITION = 4
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import toxicity
 from adlens.llm.decontamination import contamination
-from adlens.llm.fingerprints import RUN, WINDOW, compare_with_next, winnow
+from adlens.llm.fingerprints import RUN, WINDOW, compare_with_next, likeness, winnow
 from adlens.llm.html_text import main_text, page_texts, text_blocks
 from adlens.llm.licenses import TELLING, file_licenses, templates
 from adlens.llm.mixing import mixed_documents, mixed_texts, permuted, words_taken
@@ -83,6 +83,15 @@ def test_winnowing_finds_long_matches():
     assert len(set(hashes)) == 1 and positions[0] == WINDOW - 1  # ties: the rightmost
 
 
+def test_short_texts_that_share_half_are_alike():
+    words = "one table river winter seven copper lantern meadow paper signal garden velvet harbour thunder basket mirror".split()
+    for size in (46, 60, 79, 100, 130):
+        for k in range(len(words)):
+            text = " ".join(words[k:] + words[:k]) * 2
+            edited = text[: size - size // 2] + "0123456789" * 7
+            assert likeness(winnow(text[:size])[0], winnow(edited[:size])[0]) > 0
+
+
 def test_compare_with_next(spark):
     texts = {1: "first text " * 30, 2: None, 5: "x", 7: "déjà vu " * 40, 9: ""}
     docs = spark.createDataFrame([(i, t, "z") for i, t in texts.items()][::-1], "doc_id long, text string, fingerprint string")
