@@ -94,3 +94,9 @@ def test_repeated_lines_stay_once(spark):
     assert out == {1: (f"first\n\n{line}.\n}}", 4, 0), 2: ("own text of two", 2, 1), 3: (None, 0, 0), 4: ("", 1, 0),
                    None: ("nobody's own line", 1, 0), 5: ("}", 3, 2)}
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_stay_once(spark):
+    docs = spark.createDataFrame([(1, "Reply\n\n{\n42\nété"), (2, "Reply\n\n{\nété\nRepl"), (3, "42\n}\n--\n--\nReply")], "doc_id long, text string")
+    out = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in without_repeated_lines(docs).collect()}
+    assert out == {1: ("Reply\n\n{\n42\nété", 0), 2: ("\n{\nRepl", 2), 3: ("}\n--\n--", 2)}
