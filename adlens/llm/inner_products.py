@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.near_groups import grouped
+from adlens.llm.vectors import is_finite_vector, whole_components, whole_matrix
 from adlens.session import checkpoint_root
 from adlens.sources.tables import read_table
 
@@ -38,9 +39,9 @@ SCALE = 256
 ANSWERS = 5
 MOST_REGIONS = 256
 PAGE = 512
-# Most vectors in a block and most queries that search it together.
-BLOCK = 1 << 18
-QUERIES = 1 << 16
+# Most components in a block of vectors (128 MB as doubles) and in the queries that search it together.
+BLOCK = 1 << 24
+QUERIES = 1 << 22
 NONE = -(1 << 63)
 
 
@@ -180,15 +181,6 @@ def best_first(queries: np.ndarray, rows: np.ndarray, floors: np.ndarray, pages:
     return scores, ids
 
 
-def _numbers(column: pa.Array, width: int) -> np.ndarray:
-    """Scaled whole components; a vector shorter than ``width`` ends in zeros."""
-    sizes = np.diff(column.offsets.to_numpy())
-    flat = np.floor(SCALE * column.flatten().to_numpy(zero_copy_only=False).astype(np.float64))
-    out = np.zeros((len(column), width))
-    out[np.arange(width) < sizes[:, None]] = flat
-    return out
-
-
 _NODE = ("block int, cell int, page boolean, n int, rows binary, ids binary, vectors binary, away binary, "
          "center binary, parent double")
 
@@ -215,24 +207,22 @@ def top_matches(vectors: DataFrame, k: int = ANSWERS) -> DataFrame:
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = vectors.where(F.col("embedding").isNotNull() & ~bad).select(
+    usable = vectors.where(is_finite_vector("embedding")).select(
         F.coalesce(F.col("vec_id").cast("long"), F.lit(NONE)).alias("id"), "embedding",
         F.coalesce("asks", F.lit(False)).alias("asks"))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
-    size = usable.select(F.size("embedding").alias("w"), whole.alias("v")).agg(
+    size = usable.select(F.size("embedding").alias("w"), whole_components("embedding", SCALE).alias("v")).agg(
         F.count(F.lit(1)), F.max("w"), F.max(F.greatest(F.array_max("v"), -F.array_min("v"))),
         F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
     count, space = size[0], Space(size[1] or 0, size[2] or 0.0, size[3] or 0.0)
     # Larger inputs get more and larger blocks, so what is sent between them stays in proportion.
-    blocks = max(1, ceil(sqrt(count) / 32), ceil(count / BLOCK))
+    blocks = max(1, ceil(sqrt(count) / 32), ceil(count * space.width / BLOCK))
     sample = usable.orderBy(F.xxhash64("id"), "id").limit(min(blocks, MOST_REGIONS)).select("embedding").toArrow()
-    routes = space.lifted(np.unique(_numbers(sample.column(0).combine_chunks(), space.width), axis=0)) \
+    routes = space.lifted(np.unique(whole_matrix(sample.column(0).combine_chunks(), SCALE, space.width), axis=0)) \
         if count else np.zeros((1, 1))
 
     def place(batches):
         for batch in batches:
-            v = _numbers(batch.column(3), space.width)
+            v = whole_matrix(batch.column(3), SCALE, space.width)
             away = space.distances(space.lifted(v), routes)
             region = away.argmin(axis=1)
             yield pa.record_batch([
@@ -247,7 +237,7 @@ def top_matches(vectors: DataFrame, k: int = ANSWERS) -> DataFrame:
     for region, n, away, _ in stats:
         parts[region], radius[region] = ceil(n * blocks / count), away
     first = np.concatenate([[0], np.cumsum(parts)])
-    groups = max(1, ceil(sum(s[3] for s in stats) / QUERIES))
+    groups = max(1, ceil(sum(s[3] for s in stats) * space.width / QUERIES))
     total = max(int(first[-1]), 1)
 
     def matrix(data: bytes) -> np.ndarray:
