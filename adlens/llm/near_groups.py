@@ -22,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.llm.texthash import mix
 from adlens.operators.identity import connected_components
 from adlens.session import bounded_broadcast, join_back
 
 # Set elements in one block of a cluster: about 1 MB of hashes.
 BLOCK_ELEMENTS = 1 << 17
+# Keys that a task combines at once: 16 MB.
+CHUNK_KEYS = 1 << 20
 # Largest lookup of cluster members that is broadcast.
 BROADCAST_BYTES = 32 << 20
 
@@ -110,14 +113,71 @@ def rooted(links: list[tuple[int, int]], ids: list) -> list[tuple]:
     return [(ids[first], ids[k]) for first, members in zip(least, groups) for k in members if k != first]
 
 
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
+
+
+def _first_of_key(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``(id, first id of its key)`` for the other rows of each run of equal keys."""
+    begin = _starts(keys)
+    root = np.repeat(ids[begin], np.diff(np.append(begin, len(keys))))
+    other = ids != root
+    pairs = np.unique(np.stack([ids[other], root[other]]), axis=1) if other.any() else np.empty((2, 0), np.int64)
+    return pairs[0], pairs[1]
+
+
+def fewer_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(id, key)`` that link the same items with fewer rows.
+
+    Of the items that share a key here one keeps it.  Each other one gets a key
+    in common with that one, named by the pair, so items that share many keys
+    get one.  No key is left with more rows than there are chunks, however
+    many items have it.
+    """
+    def combined(ids: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        ids, keys = np.concatenate(ids), np.concatenate(keys)
+        order = np.lexsort((ids, keys))
+        ids, keys = ids[order], keys[order]
+        begin = _starts(keys)
+        item, root = _first_of_key(ids, keys)
+        pair = (mix(item.view(np.uint64)) * np.uint64(3) ^ mix(root.view(np.uint64))).view(np.int64)
+        return pa.record_batch([pa.array(np.concatenate([ids[begin], item, root])),
+                                pa.array(np.concatenate([keys[begin], pair, pair]))], ["id", "key"])
+
+    held, rows = ([], []), 0
+    for batch in batches:
+        for column, part in zip(batch.columns, held):
+            part.append(column.to_numpy())
+        rows += len(batch)
+        if rows >= CHUNK_KEYS:
+            yield combined(*held)
+            held, rows = ([], []), 0
+    if rows:
+        yield combined(*held)
+
+
 def candidate_clusters(keys: DataFrame) -> DataFrame:
     """``(id, cluster)`` for every item that shares a key with another one,
-    from rows ``(id, key)``: items with a common key are in one cluster."""
-    first = keys.groupBy("key").agg(F.min("id").alias("root"), F.max("id").alias("last")) \
-        .where(F.col("root") != F.col("last")).drop("last").checkpoint()
-    first, small = bounded_broadcast(first, BROADCAST_BYTES)
-    edges = (keys.join(first, "key") if small else join_back(keys, first, "key")).select("id", "root").distinct()
-    return connected_components(edges, src="id", dst="root").withColumnRenamed("component", "cluster")
+    from rows ``(id, key)`` of numbers: items with a common key are in one cluster.
+
+    The keys are shuffled once, after tasks have combined their own.
+    """
+    def link(batches):
+        last = None
+        for batch in batches:
+            ids, own = (c.to_numpy() for c in batch.columns)
+            if last is not None:  # a key may go on in the next batch
+                ids, own = np.append(last[0], ids), np.append(last[1], own)
+            if len(own):
+                begin = _starts(own)[-1]
+                last = ids[begin: begin + 1], own[begin: begin + 1]
+                item, root = _first_of_key(ids, own)
+                yield pa.record_batch([pa.array(item), pa.array(root)], ["id", "root"])
+
+    near = keys.select("id", "key").mapInArrow(fewer_keys, "id long, key long").repartition("key").sortWithinPartitions("key", "id")
+    return connected_components(near.mapInArrow(link, "id long, root long"), src="id", dst="root") \
+        .withColumnRenamed("component", "cluster")
 
 
 def in_blocks(members: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from adlens.llm import near_groups
 from adlens.llm.jaccard_join import similar_documents
 from adlens.llm.line_dedup import band_keys, without_repeated_lines
 from adlens.llm.near_groups import find_links
@@ -70,13 +74,13 @@ def test_similar_documents(spark):
         rows.append((i, " ".join(text)))
     rows += [(100 + i, passage + " " + " ".join(rng.choices(vocabulary, k=150))) for i in range(20)]
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, component_id int")
-    assert set(map(tuple, similar_documents(docs).collect())) == _expected(rows)
+    assert set(map(tuple, similar_documents(docs).drop("version").collect())) == _expected(rows)
 
 
 def test_similar_documents_odd_rows(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (9, "A b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = sorted(map(tuple, similar_documents(docs).collect()), key=str)
+    found = sorted(map(tuple, similar_documents(docs).drop("version").collect()), key=str)
     assert found == sorted([(None, 2, None), (3, 2, 3), (3, 2, 3), (9, 2, 3)], key=str)
     assert similar_documents(docs.limit(0)).count() == 0
 
@@ -100,3 +104,21 @@ def test_short_lines_stay_once(spark):
     docs = spark.createDataFrame([(1, "Reply\n\n{\n42\nété"), (2, "Reply\n\n{\nété\nRepl"), (3, "42\n}\n--\n--\nReply")], "doc_id long, text string")
     out = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in without_repeated_lines(docs).collect()}
     assert out == {1: ("Reply\n\n{\n42\nété", 0), 2: ("\n{\nRepl", 2), 3: ("}\n--\n--", 2)}
+
+
+@pytest.mark.parametrize("chunk", [4, 1 << 20])
+def test_candidate_clusters_are_those_of_shared_keys(spark, monkeypatch, chunk):
+    """Also with a key that most items have, repeated rows and items of one key."""
+    monkeypatch.setattr(near_groups, "CHUNK_KEYS", chunk)
+    rng = random.Random(8)
+    rows = [(i - 30, rng.randrange(-90, 90)) for i in range(90) for _ in range(rng.randint(1, 2))]
+    rows += [(i, 7) for i in range(200, 260)] + rows[:9] + [(300, 1000), (-(1 << 63), 8), (301, 8)]
+    found = near_groups.candidate_clusters(spark.createDataFrame(rows, "id long, key long").repartition(5)).collect()
+    root = {i: i for i, _ in rows}
+    for key in {k for _, k in rows}:
+        groups = {root[i] for i, k in rows if k == key}
+        root = {i: min(groups) if r in groups else r for i, r in root.items()}
+    size = Counter(root.values())
+    assert sorted(map(tuple, found)) == sorted((i, r) for i, r in root.items() if size[r] > 1)
+    combined = [r for b in near_groups.fewer_keys(iter([pa.record_batch([[*range(50)] * 2, [1] * 50 + [2] * 50], ["id", "key"])])) for r in b.to_pylist()]
+    assert max(Counter(r["key"] for r in combined).values()) <= (2 if chunk > 4 else 25)
