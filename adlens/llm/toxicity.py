@@ -24,6 +24,7 @@ SAMPLE_ROWS = 2000
 FEATURE_BITS = 20
 RUN = 5
 MOST_FEATURES = 4096
+BATCH_ROWS = 1000
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
 _FOLD[[*range(9, 14)]] = 32
@@ -128,30 +129,30 @@ def severity(docs: DataFrame, weights: np.ndarray, cuts: np.ndarray) -> DataFram
     likely than not of grade 1 or above).
 
     Other columns stay; columns of those names are replaced.  A NULL text is
-    empty and clean.
+    empty and clean.  Only the text goes through Python.
     """
     used = np.flatnonzero(weights)
     model = docs.sparkSession.sparkContext.broadcast((used.astype(np.int32), weights[used], cuts))
-    kept = docs.drop("severity", "toxic", "_text").withColumn("_text", F.col("text").cast("binary"))
-    names = kept.columns[:-1]
 
-    def score(batches):
+    def score(column: pa.Array) -> pa.Array:
         places, values, cut = model.value
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[places] = values
-        for batch in batches:
-            texts, sums = batch.column(len(names)).to_pylist(), []
+        sums = []
+        for start in range(0, len(column), BATCH_ROWS):
+            texts = column.slice(start, BATCH_ROWS).to_pylist()
             for a, b in texthash.blocks(texts):
                 found, starts = features(texts[a:b])
                 at = np.flatnonzero(table[found])
                 once = np.unique((np.searchsorted(starts, at, "right") - 1 << FEATURE_BITS) + found[at])
                 sums.append(np.bincount(once >> FEATURE_BITS, table[once & (1 << FEATURE_BITS) - 1], b - a)[: b - a])
-            chance = _logistic(np.concatenate([*sums, np.empty(0)])[:, None] - cut[None, :])
-            yield pa.record_batch([*batch.columns[:-1], pa.array(chance.sum(axis=1)), pa.array(chance[:, 0] >= 0.5)],
-                                  [*names, "severity", "toxic"])
+        chance = _logistic(np.concatenate([*sums, np.empty(0)])[:, None] - cut[None, :])
+        return pa.StructArray.from_arrays([pa.array(chance.sum(axis=1)), pa.array(chance[:, 0] >= 0.5)], ["severity", "toxic"])
 
-    schema = kept.drop("_text").schema.add("severity", "double").add("toxic", "boolean")
-    return kept.mapInArrow(score, schema)
+    # Not deterministic for the optimizer: a filter on the result must not score the texts once more.
+    scored = F.arrow_udf(score, "severity double, toxic boolean").asNondeterministic()(F.col("text").cast("binary"))
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("severity", "toxic")]
+    return docs.select(F.struct(*kept).alias("row"), scored.alias("found")).select("row.*", "found.*")
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
