@@ -9,6 +9,9 @@ in it, can be decoded alone.
 
 from __future__ import annotations
 
+import sys
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -33,7 +36,10 @@ _SEGMENT_SQL = ("part int, segment int, n_tokens long, doc_ids array<long>, size
 
 def id_bytes(ids: list[int]) -> bytes:
     """Ids as little-endian 32-bit numbers."""
-    return np.array(ids, "<u4").tobytes()
+    coded = array("I", ids)
+    if sys.byteorder == "big":
+        coded.byteswap()
+    return coded.tobytes()
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:

@@ -89,6 +89,7 @@ class Pieces:
         self.plain = not parts.get("truncation") and not parts.get("padding")
         # How the tokenizer writes a letter, and a space before a word.
         self.letters = {c: self.split(self.normalize(chr(c)))[0][0] for c in range(65, 256) if WORD.fullmatch(chr(c))}
+        self.same = all(chr(c) == text for c, text in self.letters.items() if c < 128)
         found = [word for word, _ in self.split(self.normalize(" ab,."))]
         self.mark = found[0].removesuffix("ab")
         self.by_word = found == [self.mark + "ab", ",."]
@@ -97,7 +98,7 @@ class Pieces:
         """The value of a piece that follows a space."""
         if self.by_word and (found := WORD.fullmatch(rest)):
             letters, marks = found.groups()
-            made = self.words[self.mark + letters.translate(self.letters)]
+            made = self.words[self.mark + (letters if letters.isascii() and self.same else letters.translate(self.letters))]
             return made + self.words[marks] if marks else made
         return self.separate(" " + rest)
 
