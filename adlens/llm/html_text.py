@@ -11,11 +11,13 @@
 Menus, headers, footers, side bars, notices, adverts, forms and reader
 comments inside the container are left out by their tags and classes, unless
 the page's text itself is in such a container, as in a form around the page.
+An article's own header stays if it has the main heading.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -28,12 +30,20 @@ from adlens.sources.tables import read_table
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"                                                # comments
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|math|select|button|object)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"     # tags
     r"|<[/a-z!?][^>]*(?:>|\Z)", re.I | re.S)                            # declarations, tags cut off or ill-formed
+# Drawings, choices and the like: without text up to their end tag, if they have one.
+HIDDEN = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("annotation", "annotation-xml", "button", "object", "select", "svg", "template")}
 CONTAINERS = frozenset("article aside blockquote body center dd details dialog div dl fieldset figure footer form "
                        "header html main menu nav ol section table tbody td th tr ul".split())
 BREAKS = CONTAINERS | frozenset("address caption dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary thead tfoot".split())
+# End tags that may be left out: what a tag ends, inside which container.
+_CELLS = ("td", "th")
+ENDS = {"td": (_CELLS, "table"), "th": (_CELLS, "table"), "tr": (("tr", *_CELLS), "table"),
+        "tbody": (("tbody", "tr", *_CELLS), "table"), "dd": (("dd",), "dl")}
+# Containers below so many others count as the last of these.
+MOST_LEVELS = 100
 LEFT_OUT_TAGS = frozenset("aside dialog fieldset footer form header menu nav".split())
 # Whole names, alone or with a word for their place or kind: "site-footer" and
 # "comment-list", but not "has-sidebar", "share-price" or "entry-header".
@@ -61,10 +71,13 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
     the page's heading from labels and links."""
     out: list[tuple[str, str, int, bool]] = []
     stack: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, number of the innermost suspect
-    suspects = [(0, False)]  # containers that may be left out: the suspect around it, never main text
+    opened: Counter[str] = Counter()  # tags on the stack
+    suspects: list[tuple[int, bool | None]] = [(0, False)]  # containers that may be left out: the suspect around it, never main text (None: stays)
+    headers: set[int] = set()  # those that are an article's own header
+    titled: set[int] = set()  # those around a main heading inside an article
     within: list[int] = []  # each block's suspect
     text: list[str] = []
-    linked, in_link, heading, at = 0, False, False, 0
+    linked, in_link, heading, at, hidden = 0, False, False, 0, dict.fromkeys(HIDDEN, True)
 
     def end_block():
         nonlocal linked
@@ -76,7 +89,24 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             text.clear()
         linked = 0
 
+    def end_containers(tags: tuple[str, ...], inside: str = ""):
+        """Close the innermost container of ``tags``, or all of them up to ``inside``."""
+        if not any(opened[t] for t in tags):
+            return
+        cut = len(stack)
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i][0] == inside:
+                break
+            if stack[i][0] in tags:
+                cut = i
+                if not inside:
+                    break
+        opened.subtract(level[0] for level in stack[cut:])
+        del stack[cut:]
+
     for found in TOKEN.finditer(html):
+        if found.start() < at:
+            continue  # in something hidden
         if found.start() > at:
             text.append(html[at: found.start()])
             linked += (found.start() - at) * in_link
@@ -86,29 +116,42 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
             in_link = not found[2]
         elif tag == "br":
             text.append(" ")
+        elif tag in HIDDEN and hidden[tag] and not found[2] and not found[4].endswith("/"):
+            end = HIDDEN[tag].search(html, at)
+            at = end.end() if end else at
+            hidden[tag] = bool(end)
         if tag not in BREAKS:
             continue
         end_block()
         heading = tag == "h1" and not found[2]
+        if heading and opened["article"]:
+            titled.add(stack[-1][2])
         if tag not in CONTAINERS:
             continue
         if found[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
-                    break
+            end_containers((tag,))
         else:
+            if tag in ENDS:
+                end_containers(*ENDS[tag])
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(found[4])} if found[4] else {}
             suspect = stack[-1][2]
             listed = [] if tag in ("html", "body") else [m[0] for n in names.values() for m in LEFT_OUT_NAMES.finditer(n)]
             if listed or tag in LEFT_OUT_TAGS:
                 suspects.append((suspect, tag in APART_TAGS or any(map(APART_NAMES.search, listed))))
                 suspect = len(suspects) - 1
-            classes = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split()))
-            stack.append((tag, f"{stack[-1][1]}>{tag}{'.' + classes if classes else ''}", suspect))
+                if tag == "header" and not listed and opened["article"]:
+                    headers.add(suspect)
+            path = stack[-1][1]
+            if len(stack) <= MOST_LEVELS:
+                classes = ".".join(sorted(re.sub(r"\d+", "", names.get("class", "")).split()))
+                path = f"{path}>{tag}{'.' + classes if classes else ''}"
+            stack.append((tag, path, suspect))
+            opened[tag] += 1
     if at < len(html):
         text.append(html[at:])
     end_block()
+    for k in titled & headers:
+        suspects[k] = suspects[k][0], None
 
     size = [0] * len(suspects)
     for block, k in zip(out, within):
@@ -118,7 +161,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int, bool]]:
         size[around] += 0 if apart else size[k]
     left_out = [False]
     for (around, apart), n in zip(suspects[1:], size[1:]):
-        left_out.append(left_out[around] or apart or 2 * n <= size[0])
+        left_out.append(left_out[around] or apart is not None and (apart or 2 * n <= size[0]))
     return [block for block, k in zip(out, within) if not left_out[k]]
 
 
