@@ -98,8 +98,9 @@ def occurrences(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated)`` for
-    every row of ``docs`` (``doc_id``, ``text``; others are ignored).
+    """``(doc_id, n_words, n_hit, n_items, items_sha256, contaminated, version)``
+    for every row of ``docs`` (``doc_id``, ``text``; others are ignored).
+    ``version`` tells apart rows that repeat a doc_id with another text.
 
     ``benchmark`` has ``item_id`` and ``text``; rows may repeat.  ``n_items``
     and the hash of their sorted ids are about items of which a window
@@ -118,7 +119,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        F.col("n_hit").isNotNull().alias("contaminated"))
+        F.col("n_hit").isNotNull().alias("contaminated"), "version")
 
 
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -58,14 +58,15 @@ def sketch_keys(sets: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every row of ``docs``
+    """``(doc_id, n_shingles, component_id, version)`` for every row of ``docs``
     (``doc_id``, ``text``; other columns are ignored).
 
     ``component_id`` is the smallest doc_id that links lead to.  A document
     without words (NULL, empty or white space) has no shingles and stays
     alone, as does a row with a NULL doc_id, whose component_id is NULL.
     Repeated rows are returned as often as they come; rows that repeat a
-    doc_id with another text are linked by their own texts.
+    doc_id with another text are linked by their own texts; ``version`` tells
+    them apart.
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", near_groups.version().alias("version"), F.col("text").cast("binary").alias("text"))
@@ -81,9 +82,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     groups = connected_components(links)
     labels = distinct.select("d1", "d2", "id").join(groups, "id", "left").select(
         "d1", "d2", F.coalesce("component", "id").alias("component_id"))
-    return join_back(sets.drop("sketch", "version"), labels, "d1", "d2", how="left").select(
+    return join_back(sets.drop("sketch"), labels, "d1", "d2", how="left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-        .when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+        .when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"), "version")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def test_contamination(spark, short):
             (5, long[4:45]), (1, "short item"), (1, "short item"), (6, f"{long} é {long}"), (7, "x " * 3000 + long)]
     found = contamination(spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, n_hit int"),
                           spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted(map(tuple, found.collect()), key=str) == _contamination(docs, items)
+    assert sorted(map(tuple, found.drop("version").collect()), key=str) == _contamination(docs, items)
 
 
 def test_winnowing_finds_long_matches():
@@ -134,6 +134,35 @@ def test_page_text_in_a_container_like_those_left_out(around):
     assert main_text(text_blocks(page), None) == f"Title\n\n{text.strip()}"
 
 
+@pytest.mark.parametrize("mark", ["<svg/>", "<svg viewBox='0 0 9 9' />", "<svg-icon>", "<button-link>", "<svg><text>no</text></svg>", "<select><option>no</select>",
+                                  "<script src=x></script>", "<button>no</button>", "<svg>", "<object>"])
+def test_page_text_goes_on_after_small_elements(mark):
+    text = "The text of the page. " * 9
+    assert main_text(text_blocks(f"<body><article><p>{text}{mark}{text}</p><p>{text}</article>"), None) == f"{(text * 2).strip()}\n\n{text.strip()}"
+
+
+def test_page_text_keeps_formulas():
+    text = "A sentence with a formula in it. " * 5
+    formula = "<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>"
+    assert main_text(text_blocks(f"<body><p>{text}{formula}.</p></body>"), None) == f"{text}x=1."
+
+
+@pytest.mark.parametrize("header", ["header", "header class=entry-header"])
+def test_an_articles_own_header_stays(header):
+    text = "The text of the page. " * 30
+    page = f"<body><header><h1>Site</h1></header><article><{header}><h1>Title</h1></header><p>{text}</p><header>Tools</header></article></body>"
+    assert main_text(text_blocks(page), None) == f"Title\n\n{text.strip()}"
+
+
+def test_table_rows_without_end_tags_do_not_nest():
+    page = "<body><table>" + "".join(f"<tr><td>{i}<td>Cell {i} has a sentence, which is long enough to be taken for running text in a page." for i in range(20000)) + "</table></body>"
+    blocks = text_blocks(page)
+    assert len(blocks) == 40000 and {b[0] for b in blocks} == {">body>table>tr>td"}
+    assert main_text(blocks, None).count("\n\n") == 39999
+    deep = text_blocks("<div>" * 20000 + "The innermost text. " * 9)
+    assert len(deep) == 1 and len(deep[0][0]) < 1000
+
+
 def test_toxicity_on_held_out_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     known = labels.where("doc_id % 4 != 0")
