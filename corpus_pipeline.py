@@ -21,10 +21,15 @@ from adlens.session import bounded_broadcast, work_path
 from adlens.sources.tables import read_table
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept`` or NULL."""
-    kept, _ = bounded_broadcast(kept.select("doc_id").distinct(), near_groups.BROADCAST_BYTES)
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(*docs.columns)
+def _rows_of(docs: DataFrame, named: DataFrame, how: str) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` and text are in ``named``
+    (``left_semi``), or those that are not (``left_anti``)."""
+    named, _ = bounded_broadcast(named, near_groups.BROADCAST_BYTES)
+    return docs.join(named, (near_groups.known_id() == named["_id"]) & (near_groups.version() == named["_version"]), how)
+
+
+def _names(found: DataFrame) -> DataFrame:
+    return found.select(near_groups.known_id().alias("_id"), F.col("version").alias("_version"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +38,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    groups = jaccard_join.similar_documents(docs)
-    return _only(docs, groups.where("doc_id = component_id"))
+    """Rows that repeat both doc_id and text are one document: one of them stays."""
+    groups = jaccard_join.similar_documents(docs).checkpoint()
+    later = _names(groups.where("doc_id > component_id")).distinct()
+    repeated = _names(groups.where("doc_id is null or doc_id = component_id")).groupBy("_id", "_version") \
+        .agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    once = _rows_of(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return _rows_of(docs, later.unionByName(repeated), "left_anti").unionByName(once)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return _only(docs, found.where("not contaminated"))
+    return _rows_of(docs, _names(found.where("contaminated")).distinct().checkpoint(), "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
