@@ -111,15 +111,17 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     return result.checkpoint() if reuse else result
 
 
-def linking_edges(events: DataFrame) -> DataFrame:
+def linking_edges(events: DataFrame, keep: list | None = None) -> DataFrame:
     """Edges that connect every ID of an event to the event's smallest ID.
 
     They link exactly the same sets as the first-ID star, but each event's
     star is already rooted at a local minimum, which gives components fewer
-    edges to carry.  Self edges keep single-ID events as vertices.
+    edges to carry.  Self edges keep single-ID events as vertices.  ``keep``
+    names columns of the event that its edges carry.
     """
-    ids = with_user_ids(events).where(F.size("user_ids") > 0)
-    return ids.select(F.array_min("user_ids").alias("src"), F.explode("user_ids").alias("dst"))
+    ids = events.select(F.struct(*(keep or [F.lit(0)])).alias("kept"), all_user_ids().alias("user_ids")).where(F.size("user_ids") > 0)
+    edges = ids.select("kept", F.array_min("user_ids").alias("src"), F.explode("user_ids").alias("dst"))
+    return edges.select(*(["kept.*"] if keep else []), "src", "dst")
 
 
 def device_components(events: DataFrame) -> DataFrame:

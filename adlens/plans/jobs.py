@@ -26,11 +26,10 @@ def ingest_job(spark: SparkSession, raw_path: str, out_path: str, fmt: str = "te
     second pass over the raw input (one pattern check per line, no typing);
     the two outputs have different shapes, so one write cannot serve both.
     """
-    lines = read_raw_lines(spark, raw_path, fmt)
-    events = ingest.ingest_lines(lines)
+    events = ingest.ingest_lines(read_raw_lines(spark, raw_path, fmt, numbered=False))
     sinks.write_events_parquet(events, out_path, files)
     if quarantine_path:
-        ingest.quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
+        ingest.quarantine(read_raw_lines(spark, raw_path, fmt)).write.mode("errorifexists").parquet(quarantine_path)
     return events
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.times import text_hour
-from adlens.operators import approx, apps, identity, ingest, logsql, people, places, reports, tags
+from adlens.operators import approx, apps, identity, ingest, logsql, people, places, profile_feed, reports, tags
 from adlens.sources import geo
 from adlens.streaming import messages
 from adlens.sources.tables import read_events, read_table, table_path
@@ -373,6 +373,17 @@ def daily_profile_write(spark: SparkSession, base_dir: str, day: str | None = No
     return read_day_partition(spark, table_path, PROFILE_SCHEMA, day)
 
 
+def profile_change_feed(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Take the log into a profile table day by day; the profile rows that each day adds, changes or removes.
+
+    ``table_path`` defaults to a new table in the checkpoint folder.
+    """
+    from adlens.session import work_path
+
+    return profile_feed.take_in_events(_events(spark, base_dir), _dictionary(spark, base_dir), _stop_words(spark, base_dir),
+                                       _cache(spark, base_dir), table_path or work_path(spark, "profiles"))
+
+
 # --- streams ------------------------------------------------------------------
 
 def _delivered(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,3 +32,15 @@ def test_no_python_evaluation(spark, sf001):
                q.id_list_tag_totals, q.keyword_tag_counts, q.hourly_funnel]:
         plan = _plan(fn(spark, sf001))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_text_logs_are_read_once_without_a_shuffle(spark, scratch):
+    from adlens.operators.ingest import ingest_lines, quarantine
+    from adlens.sources.tables import read_raw_lines
+
+    spark.range(5).selectExpr("cast(id as string)").write.text(f"{scratch}/log")
+    events = _plan(ingest_lines(read_raw_lines(spark, f"{scratch}/log", "text", numbered=False)))
+    assert events.count("FileScan text") == 1 and "Exchange" not in events
+    # Numbers come from a broadcast of counts: lines are not shuffled for them.
+    numbered = _plan(quarantine(read_raw_lines(spark, f"{scratch}/log", "text")))
+    assert "BroadcastHashJoin" in numbered and "SortMergeJoin" not in numbered
