@@ -403,7 +403,12 @@ def stream_echo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Next offset and messages read per topic partition after consuming the topic."""
-    return messages.positions(_delivered(spark, base_dir))
+    from adlens.session import work_path
+
+    run = work_path(spark, "stream-positions")
+    stream = messages.replay_table(spark, table_path(base_dir, "log_messages"))
+    messages.stream_positions(stream, f"{run}/report", f"{run}/checkpoint").awaitTermination()
+    return messages.latest_report(spark, f"{run}/report", "topic string, partition int, next_offset bigint, messages bigint")
 
 
 def stream_dedup_messages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,7 +426,7 @@ def _stream_report(spark: SparkSession, base_dir: str, keys: list, key_schema: s
     run = work_path(spark, "stream-funnel")
     stream = messages.replay_table(spark, table_path(base_dir, "log_messages"))
     messages.stream_funnel(stream, keys, f"{run}/report", f"{run}/checkpoint").awaitTermination()
-    return messages.latest_batch(spark, f"{run}/report", f"{key_schema}, {_FUNNEL_COLUMNS}")
+    return messages.latest_report(spark, f"{run}/report", f"{key_schema}, {_FUNNEL_COLUMNS}")
 
 
 def stream_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:

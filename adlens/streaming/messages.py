@@ -11,13 +11,22 @@ Positions
     exactly where the last committed batch ended, and new topic partitions
     are picked up by the source.  File sinks record committed batches in
     their own log, so restarts neither lose nor repeat rows; ``foreachBatch``
-    writers here overwrite one folder per batch id, which makes a replayed
-    batch idempotent.
+    writers here overwrite a folder that the batch id names, which makes a
+    replayed batch idempotent.
+
+Intake
+    A live topic is capped in messages, a replay in bytes, so a long backlog
+    runs in many batches of bounded size.
+
+Running reports
+    Each batch writes the whole report, whose size is its number of groups.
+    Batches take turns with two folders: one always holds a whole report, and
+    the disk in use stays level however long the stream runs.
 
 Jobs
     ``deliver_messages`` (echo), ``stream_funnel`` (running funnel report),
-    ``stream_event_tags`` (per-message tag lists); ``positions`` and
-    ``first_copies`` read the delivered log.  Exact retry removal has to
+    ``stream_positions``, ``stream_event_tags`` (per-message tag lists);
+    ``first_copies`` reads the delivered log.  Exact retry removal has to
     remember every distinct message; over the delivered log that is one
     aggregation with a partial step instead of ever-growing stream state.
 """
@@ -26,7 +35,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,23 +79,31 @@ def kafka_stream(spark: SparkSession, brokers: str, topics: str, **kwargs) -> Da
     )
 
 
+# Most bytes of message files in a batch of a replay.
+REPLAY_BYTES = 1 << 30
+
+
 def replay_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Message files of ``folder`` matching ``file_glob`` as a stream."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+                  max_bytes: int = REPLAY_BYTES) -> DataFrame:
+    """Message files of ``folder`` matching ``file_glob`` as a stream.
+
+    A batch takes files up to ``max_bytes`` together, one at least: a file is
+    the smallest part that a replay can take.
+    """
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob) \
+        .option("maxBytesPerTrigger", max_bytes).parquet(folder)
 
 
-def replay_table(spark: SparkSession, path: str) -> DataFrame:
+def replay_table(spark: SparkSession, path: str, max_bytes: int = REPLAY_BYTES) -> DataFrame:
     """A message table as a stream: one Parquet file or a folder of part files.
 
     A file source streams folders; as a pattern that matches only ``path``,
-    either kind is found.  Raises when there is no such table.
+    either kind is found.  Raises when there is no such table.  ``max_bytes``
+    is as in ``replay_stream``.
     """
     spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{path[:-1]}[{path[-1]}]")
+    return spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", max_bytes) \
+        .parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _trigger(writer, trigger: str | None):
@@ -113,9 +129,9 @@ def echo(delivered: DataFrame) -> DataFrame:
     return delivered.select("topic", "partition", "offset", "value")
 
 
-def positions(delivered: DataFrame) -> DataFrame:
+def positions(messages: DataFrame) -> DataFrame:
     """Per topic partition: next offset to read and messages read."""
-    return delivered.groupBy("topic", "partition").agg(
+    return messages.groupBy("topic", "partition").agg(
         (F.max("offset") + 1).alias("next_offset"), F.count(F.lit(1)).alias("messages"))
 
 
@@ -138,24 +154,47 @@ def _batch_writer(out: str, build: Callable[[DataFrame], DataFrame]):
     return write
 
 
+def stream_report(report: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep an aggregated stream current in ``out``; ``latest_report`` reads it.
+
+    Batches write to ``out/turn=0`` and ``out/turn=1`` by turns.  State and
+    output have one row per group.  A stream without messages leaves an empty report.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/turn={batch_id % 2}")
+
+    first = report.sparkSession.createDataFrame([], report.schema)
+    first.withColumn("batch_id", F.lit(-1)).write.mode("ignore").parquet(f"{out}/turn=1")
+    writer = (report.writeStream.outputMode("complete")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(write))
+    return _trigger(writer, trigger).start()
+
+
+def latest_report(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """The report as the last batch left it.  Raises when there is none."""
+    both = spark.read.schema(f"{schema}, batch_id int, turn int").parquet(out)
+    newest = both.agg(F.max("batch_id")).first()[0]
+    return both.where(F.col("batch_id") == F.lit(newest)).drop("batch_id", "turn")
+
+
 def stream_funnel(messages: DataFrame, keys: list, out: str, checkpoint: str,
                   trigger: str | None = None) -> StreamingQuery:
     """A funnel report kept current from message values.
 
     Values are ingested like raw log lines, then aggregated with Spark's
-    state store (state size = number of report rows).  Each batch writes the
-    complete report to ``out/batch_id=<n>``; the newest batch is the report.
-    No watermark is set, so late messages still count in their group.
+    state store.  No watermark is set, so late messages still count in their
+    group.
     """
     from adlens.operators.funnel import funnel
     from adlens.operators.ingest import ingest_lines
 
-    events = ingest_lines(messages, line_col="value")
-    report = funnel(events, keys)
-    writer = (report.writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(out, lambda b: b)))
-    return _trigger(writer, trigger).start()
+    return stream_report(funnel(ingest_lines(messages, line_col="value"), keys), out, checkpoint, trigger)
+
+
+def stream_positions(messages: DataFrame, out: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """``positions`` kept current: a count and a maximum per topic partition, without a copy of the topic."""
+    return stream_report(positions(messages), out, checkpoint, trigger)
 
 
 def stream_event_tags(messages: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
@@ -166,7 +205,8 @@ def stream_event_tags(messages: DataFrame, dictionary: DataFrame, stop_words: Da
     list included) on its own rows, keyed by topic, partition and offset.
     The dictionary and stop list are dimension tables: they are derived once,
     kept in memory for the life of the stream, and re-derived from their
-    files if an executor holding them is lost.
+    files if an executor holding them is lost.  ``all_batches`` reads the
+    output; a stream without messages leaves an empty one.
     """
     from adlens.operators.ingest import ingest_lines
     from adlens.operators.tags import event_tags
@@ -178,27 +218,17 @@ def stream_event_tags(messages: DataFrame, dictionary: DataFrame, stop_words: Da
         events = ingest_lines(batch, line_col="value", keep=["topic", "partition", "offset"])
         return event_tags(events, dictionary, stop_words, keep=("topic", "partition", "offset"))
 
+    spark = messages.sparkSession
+    first = spark.createDataFrame([], build(spark.createDataFrame([], messages.schema)).schema)
+    first.write.mode("ignore").parquet(f"{out}/batch_id=-1")
     writer = (messages.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(out, build)))
     return _trigger(writer, trigger).start()
 
 
-def latest_batch(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """The newest ``batch_id`` folder of a per-batch output (empty if none)."""
-    try:
-        all_batches = spark.read.parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    newest = all_batches.agg(F.max("batch_id")).scalar()
-    return all_batches.where(F.col("batch_id") == newest).drop("batch_id")
-
-
 def all_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """Every ``batch_id`` folder of a per-batch output, unioned."""
-    try:
-        return spark.read.parquet(out).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """Every ``batch_id`` folder of a per-batch output.  Raises when there is none."""
+    return spark.read.schema(f"{schema}, batch_id int").parquet(out).drop("batch_id")
 
 
 # --- final results as SQL over a view named log_messages --------------------

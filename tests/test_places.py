@@ -103,3 +103,17 @@ def test_poi_values_keep_their_json_order(spark):
             '{"businessarea": null, "type": 7}]}}')
     rows = geo.poi_rows(spark.createDataFrame([(1, 100.0, 30.0, body)], "response_id long, long double, lat double, body string"))
     assert sorted(map(tuple, rows.collect())) == [(1, 1, '{"b":1,"a":[true,null]}', "x y"), (1, 2, None, "7")]
+
+
+def test_json_values_keep_their_text(spark):
+    """Numbers as written, repeated names, and statuses of every kind; bodies made up for the test."""
+    poi = '{"type":1.10,"businessarea":[1e3, 1.50,"a:2.50,", {"b":-0.0}]},{"type":"x,1.10,","businessarea":12},{"type":1E+2}'
+    bodies = [f'{{"status":"0","status":1.0,"regeocode":{{"pois":[{poi}]}}}}', '{"status":0.0,"regeocode":{"a":1}}', '{"status":1,"status":0,"regeocode":{"a":1}}',
+              '{"status":2e0,"regeocode":{"addressComponent":{"businessAreas":[{"name":1.5},{"name":"1.5"}]}}}', '{"status":"1.0","regeocode":{"a":1}}',
+              '{"status":1,"regeocode":{}}', '{"status":1,"regeocode":{"a":1.5', '[{"status":1,"regeocode":{"a":1}}]', '{"regeocode":{"a":1}}', None, "",
+              '{"status":1,"regeocode":null}', '{"status":null,"regeocode":{"a":1}}']
+    answers = spark.createDataFrame([(i, 100.0, 30.0, b) for i, b in enumerate(bodies)], "response_id long, long double, lat double, body string")
+    assert sorted(r[0] for r in geo.usable_responses(answers).collect()) == [0, 3]
+    assert [r["areas"] for r in geo.response_areas(answers).where("response_id = 3").collect()] == [["1.5"]]
+    found = [(r["type"], r["businessarea"]) for r in geo.poi_rows(answers).orderBy("position").collect()]
+    assert found == [("1.10", '[1e3,1.50,"a:2.50,",{"b":-0.0}]'), ("x,1.10,", "12"), ("1E+2", None)]

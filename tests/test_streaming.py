@@ -1,6 +1,8 @@
 import datetime
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from adlens.streaming import messages
@@ -55,7 +57,7 @@ def test_stream_funnel_resumes(spark, scratch):
     messages.stream_funnel(messages.replay_stream(spark, src), keys, out, ck).awaitTermination()
     _write_messages(spark, src, "b2", [("t", 0, 1, None, line, TS)])
     messages.stream_funnel(messages.replay_stream(spark, src), keys, out, ck).awaitTermination()
-    report = messages.latest_batch(spark, out, "provincename string, cityname string, raw_requests long")
+    report = messages.latest_report(spark, out, "provincename string, cityname string, raw_requests long")
     row = report.where(F.col("provincename") == "P").first()
     assert row["raw_requests"] == 2
 
@@ -74,3 +76,30 @@ def test_streams_read_tables_that_are_folders(spark, sf001, scratch):
     as_file = sorted(map(tuple, q.stream_positions(spark, sf001).collect()))
     assert as_file and sorted(map(tuple, q.stream_positions(spark, scratch).collect())) == as_file
     assert q.stream_region_funnel(spark, scratch).count() == q.stream_region_funnel(spark, sf001).count() > 0
+
+
+def test_a_replay_runs_in_capped_batches_and_keeps_the_disk_level(spark, scratch):
+    """Eight files, one a batch, with a stop in between: the report counts all of them and has two folders."""
+    src, out, ck = (os.path.join(scratch, name) for name in ("topic", "report", "ck"))
+    os.makedirs(src)
+    schema = "topic string, partition int, next_offset long, messages long"
+    for stop in (4, 8):
+        for i in range(stop - 4, stop):
+            _write_messages(spark, src, f"b{i}", [("t-1", i % 2, i // 2, None, f"made up {i}", TS)])
+        query = messages.stream_positions(messages.replay_stream(spark, src, max_bytes=1), out, ck)
+        query.awaitTermination()
+        assert query.lastProgress["batchId"] >= stop - 1
+        found = sorted(map(tuple, messages.latest_report(spark, out, schema).collect()))
+        assert found == [("t-1", 0, stop // 2, stop // 2), ("t-1", 1, stop // 2, stop // 2)]
+        assert sorted(name for name in os.listdir(out) if name.startswith("turn")) == ["turn=0", "turn=1"]
+
+
+def test_streams_without_messages_have_empty_results_but_missing_ones_fail(spark, sf001, scratch):
+    from adlens.plans import queries as q
+
+    for name in ("log_messages", "app_catalog_lines", "stop_words"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (q.stream_positions, q.stream_hourly_funnel, q.stream_event_tags):
+        assert query(spark, scratch).count() == 0
+    with pytest.raises(AnalysisException):
+        messages.latest_report(spark, f"{scratch}/nothing", "topic string")
