@@ -21,9 +21,9 @@ from adlens.operators.tags import profile_tag_rows
 from adlens.session import bounded_broadcast, checkpoint_root, join_back
 
 
-def list_people(events: DataFrame, min_linked: int = 50) -> DataFrame:
-    """``(ids, component)``: the digest of each ID list and the person it
-    belongs to, named by the smallest remaining ID.
+def people_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
+    """``(ids, l, component)``: the digest of each ID list, its remaining IDs
+    and the person it belongs to, named by the smallest remaining ID.
 
     ``min_linked`` is the number of partners from which an ID is taken out.
     Lists with no other IDs are absent.
@@ -38,7 +38,12 @@ def list_people(events: DataFrame, min_linked: int = 50) -> DataFrame:
     own = own.groupBy("ids").agg(F.collect_set("id").alias("l")).select("ids", "l", F.array_min("l").alias("id")) \
         .checkpoint()
     labels = connected_components(own.select(F.col("id").alias("src"), F.explode("l").alias("dst")))
-    return own.select("ids", "id").join(labels, "id").select("ids", "component").checkpoint()
+    return own.join(labels, "id").select("ids", "l", "component").checkpoint()
+
+
+def list_people(events: DataFrame, min_linked: int = 50) -> DataFrame:
+    """``(ids, component)``: the digest of each ID list and its person, as in ``people_ids``."""
+    return people_ids(events, min_linked).select("ids", "component")
 
 
 def _with_person(rows: DataFrame, people: DataFrame, how: str = "inner") -> DataFrame:
@@ -130,7 +135,7 @@ def lookalike_people(events: DataFrame, dictionary: DataFrame, stop_words: DataF
 
 # --- the same results as SQL over a view named bid_events --------------------
 
-def _sql(rest: str) -> str:
+def people_sql(rest: str) -> str:
     from adlens.functions.ids import all_user_ids_sql
     from adlens.operators.identity import OVERLOADED_IDS_SQL
     return f"""
@@ -147,7 +152,7 @@ log AS MATERIALIZED (SELECT c.*, p.component FROM cleaned c LEFT JOIN people p O
 """
 
 
-ORDER_REACH_FREQUENCY_SQL = _sql("""
+ORDER_REACH_FREQUENCY_SQL = people_sql("""
 SELECT adorderid, frequency, count(*) AS people FROM (
   SELECT coalesce(adorderid, 0) AS adorderid, component, count(*) AS frequency FROM log
   WHERE requestmode = 2 AND iseffective = 1 AND component IS NOT NULL GROUP BY 1, 2)
@@ -159,7 +164,7 @@ def _click_attribution_sql() -> str:
     from adlens.functions.times import text_time_sql
     rows = ("SELECT row_number() OVER () AS n, sessionid, component, advertisersid, requestmode, "
             f"{text_time_sql('requestdate')} AS t FROM log WHERE iseffective = 1 AND requestmode IN (2, 3)")
-    return _sql(f""", marked AS MATERIALIZED ({rows})
+    return people_sql(f""", marked AS MATERIALIZED ({rows})
 SELECT sessionid, i.sessionid AS impression, CAST(date_diff('second', i.t, t) AS BIGINT) AS seconds FROM (
   SELECT c.n, c.sessionid, c.t, arg_min({{'sessionid': i.sessionid, 't': i.t}}, (-epoch(i.t), i.sessionid)) AS i
   FROM marked c LEFT JOIN marked i ON i.requestmode = 2 AND i.component = c.component

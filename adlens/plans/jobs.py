@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens import sinks
-from adlens.operators import apps, identity, ingest, logsql, places, reports, tags
+from adlens.operators import apps, erasure, identity, ingest, logsql, places, reports, tags
 from adlens.operators.funnel import funnel_sql
 from adlens.sources import geo
 from adlens.sources.tables import read_lookup, read_raw_lines
@@ -122,6 +122,22 @@ def text_log_profiles_job(spark: SparkSession, log_path: str, catalog_path: str,
     return sinks.read_day_partition(spark, f"{out_path}/profiles", stored, day).drop("day")
 
 
+def erase_people_job(spark: SparkSession, events_path: str, lines_path: str, forget: DataFrame, out_path: str,
+                     min_linked: int = 50) -> DataFrame:
+    """Write both logs without the events of everyone who has an ID of
+    ``forget`` (``id``, as in ``all_user_ids``).
+
+    ``out_path`` gets ``bid_events`` and ``raw_log_lines``, all other rows as
+    they were, and ``erased``: ``(source, sessionid)`` of each event that went,
+    which is returned.
+    """
+    events, lines = spark.read.parquet(events_path), read_raw_lines(spark, lines_path)
+    logs = erasure.without_people(events, lines, forget, min_linked)
+    for name, rows in zip(("bid_events", "raw_log_lines", "erased"), logs):
+        rows.write.mode("errorifexists").parquet(f"{out_path}/{name}")
+    return spark.read.schema("source string, sessionid string").parquet(f"{out_path}/erased")
+
+
 def area_cache_refresh_job(spark: SparkSession, events_path: str, cache_path: str, responses_path: str,
                            snapshot_path: str) -> DataFrame:
     """Write the refreshed area cache as a new snapshot; the old one stays."""
