@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.times import text_hour
 from adlens.operators import approx, apps, identity, ingest, logsql, people, places, profile_feed, reports, tags
+from adlens.operators import merged_log as merge
 from adlens.sources import geo
 from adlens.streaming import messages
 from adlens.sources.tables import read_events, read_table, table_path
@@ -42,6 +43,17 @@ def raw_region_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.region_funnel(ingest_raw_log(spark, base_dir), "strict")
 
 
+def merged_log(spark: SparkSession, base_dir: str, log_path: str | None = None) -> DataFrame:
+    """Collector files and message topic as one log by request day, each record once with its copies.
+
+    ``log_path`` defaults to a new log in the checkpoint folder.
+    """
+    from adlens.session import work_path
+
+    return merge.take_in(read_table(spark, base_dir, "raw_log_lines"), read_table(spark, base_dir, "log_messages"),
+                         log_path or work_path(spark, "merged-log"))
+
+
 # --- reports ----------------------------------------------------------------
 
 def region_volume(spark: SparkSession, base_dir: str) -> DataFrame:
