@@ -223,7 +223,12 @@ def search_clusters(items: DataFrame, members: DataFrame, keys: list[str],
     ``items`` has ``text`` and the key columns that name a member's text.
     """
     sent, _ = bounded_broadcast(in_blocks(members), BROADCAST_BYTES)
-    texts = items.join(sent, keys).select("cluster", "a", "b", "side", "id", F.col("text").cast("binary").alias("text"))
+    return search_texts(items.join(sent, keys), make_sets, percent)
+
+
+def search_texts(texts: DataFrame, make_sets: Callable[[list], list[np.ndarray]], percent: int = 75) -> DataFrame:
+    """The same from members that have been sent to blocks (see ``in_blocks``) with their ``text``."""
+    texts = texts.select("cluster", "a", "b", "side", "id", F.col("text").cast("binary").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     arrow = texts.select(F.col("id").alias("src"), F.col("id").alias("dst"))
 
