@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.times import text_hour
-from adlens.operators import approx, apps, identity, ingest, logsql, people, places, profile_feed, reports, tags
+from adlens.operators import approx, apps, bids, identity, ingest, logsql, people, places, profile_feed, reports, tags
 from adlens.operators import merged_log as merge
 from adlens.sources import geo
 from adlens.streaming import messages
@@ -351,6 +351,11 @@ def approx_winprice_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.approx_winprice_quantiles(_events(spark, base_dir), "storeurl")
 
 
+def win_chance_by_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ad slot type and price: how likely a bid of that price wins."""
+    return bids.win_chance_by_price(_events(spark, base_dir))
+
+
 def sql_over_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """The example statement (per request mode counts) over the log view."""
     return logsql.sql_over_log(_events(spark, base_dir), logsql.REQUEST_MODE_SUMMARY_SQL)
