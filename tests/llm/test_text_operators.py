@@ -205,3 +205,20 @@ def test_licence_headers_and_texts(spark):
         (None, "Permission to leave, and a licence to fish"), (None, "Unlike the MIT License")])]
     got = file_licenses(spark.createDataFrame([r[:2] for r in rows], "path string, text string")).collect()
     assert {r["path"]: r["license"] for r in got} == {path: license for path, _, license in rows}
+
+
+def test_source_targets_follow_the_weights(spark):
+    """Weights 5, 2, 1 by code point, NULL last; what a full source cannot take goes to the others."""
+    size = {"B": 40, "a": 3000, "b": 900, "é": 50, None: 700, "漢": 0}
+    rows = [(i, "w " * n, s) for i, (s, n) in enumerate(size.items())]
+    found = {r["source_size"]: r["target"] for r in words_taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    order = sorted(s for s in size if s is not None) + [None]
+    weight = {s: (5, 2, 1)[k % 3] for k, s in enumerate(order)}
+    left, open_, target = 1.5 * sum(size.values()), set(order), {}
+    while open_:
+        share = {s: left * weight[s] / sum(weight[o] for o in open_) for s in open_}
+        full = {s for s in open_ if share[s] > 2 * size[s]}
+        target |= {s: 2.0 * size[s] for s in full} if full else share
+        left -= sum(2 * size[s] for s in full)
+        open_ = open_ - full if full else set()
+    assert found == pytest.approx({size[s]: target[s] for s in size})
