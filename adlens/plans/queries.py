@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.times import text_hour
-from adlens.operators import approx, apps, bids, identity, ingest, logsql, people, places, profile_feed, reports, tags
+from adlens.operators import approx, apps, bids, identity, ingest, logsql, nearest, people, places, profile_feed, reports, tags
 from adlens.operators import merged_log as merge
 from adlens.sources import geo
 from adlens.streaming import messages
@@ -309,6 +309,11 @@ def area_cache_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                                      _responses(spark, base_dir))
 
 
+def nearest_business_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Located events with the nearest business area named in any geocoder answer, and the metres to it."""
+    return nearest.nearest_business_area(_events(spark, base_dir), _responses(spark, base_dir))
+
+
 def usable_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Geocoder answers that succeeded and carry a result document."""
     return geo.usable_responses(_responses(spark, base_dir))
