@@ -53,7 +53,7 @@ def _with_person(rows: DataFrame, people: DataFrame, how: str = "inner") -> Data
     return joined.drop("ids")
 
 
-def _effective(mode: int) -> Column:
+def effective(mode: int) -> Column:
     return (F.col("requestmode") == mode) & (F.col("iseffective") == 1)
 
 
@@ -66,7 +66,7 @@ def order_reach_frequency(events: DataFrame, min_linked: int = 50) -> DataFrame:
     Impressions are summed per ID list before they meet people.  Order 0
     stands for impressions without an order, NULL included.
     """
-    seen = events.where(_effective(IMPRESSION)) \
+    seen = events.where(effective(IMPRESSION)) \
         .groupBy(list_digest(all_user_ids()).alias("ids"), F.coalesce("adorderid", F.lit(0)).alias("adorderid")) \
         .agg(F.count(F.lit(1)).alias("n"))
     each = _with_person(seen, list_people(events, min_linked)) \
@@ -74,16 +74,17 @@ def order_reach_frequency(events: DataFrame, min_linked: int = 50) -> DataFrame:
     return each.groupBy("adorderid", "frequency").agg(F.count(F.lit(1)).alias("people"))
 
 
-def click_attribution(events: DataFrame, min_linked: int = 50) -> DataFrame:
-    """Every click with the last impression the same person saw from the same
-    advertiser, and the seconds between them.
+def attributed_clicks(events: DataFrame, min_linked: int = 50) -> DataFrame:
+    """``(sessionid, at, impression, seconds)``: every click, its time in
+    seconds of the log's clock, the last impression the same person saw from
+    the same advertiser, and the seconds between them.
 
     Impressions of one second are reduced to the smallest session first.  One
     running window per (person, advertiser) then carries the last impression
     forward; it reads rows in order and keeps none of them in memory.  Clicks
     that can match nothing (no time, person or advertiser) skip the window.
     """
-    rows = events.where(_effective(IMPRESSION) | _effective(CLICK)).select(
+    rows = events.where(effective(IMPRESSION) | effective(CLICK)).select(
         list_digest(all_user_ids()).alias("ids"), "sessionid", "advertisersid",
         clock_seconds(text_time("requestdate")).alias("at"), (F.col("requestmode") == CLICK).alias("click"))
     rows = _with_person(rows, list_people(events, min_linked), "left").checkpoint()
@@ -96,12 +97,17 @@ def click_attribution(events: DataFrame, min_linked: int = 50) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last = F.last(F.when(~F.col("click"), F.struct("sessionid", "at")), ignorenulls=True).over(running)
     matched = both.select("sessionid", "at", "click", last.alias("i")).where("click").select(
-        "sessionid", F.col("i.sessionid").alias("impression"), (F.col("at") - F.col("i.at")).alias("seconds"))
+        "sessionid", "at", F.col("i.sessionid").alias("impression"), (F.col("at") - F.col("i.at")).alias("seconds"))
     rest = rows.where(F.col("click") & ~matchable).select(
-        "sessionid", F.lit(None).cast("string").alias("impression"), F.lit(None).cast("long").alias("seconds"))
+        "sessionid", "at", F.lit(None).cast("string").alias("impression"), F.lit(None).cast("long").alias("seconds"))
     return matched.unionByName(rest)
 
 
+def click_attribution(events: DataFrame, min_linked: int = 50) -> DataFrame:
+    """Every click with its impression, as in ``attributed_clicks``, and the seconds between them."""
+    return attributed_clicks(events, min_linked).drop("at")
+
+
 def lookalike_people(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame, cache: DataFrame,
                      min_linked: int = 50) -> DataFrame:
     """Everyone who never clicked, with the cosine between their tag profile
@@ -115,7 +121,7 @@ def lookalike_people(events: DataFrame, dictionary: DataFrame, stop_words: DataF
     tags = profile_tag_rows(events.where(F.size(ids) > 0), list_digest(ids), dictionary, stop_words, cache)
     profiles = _with_person(tags.withColumnRenamed("key", "ids"), people) \
         .groupBy("component", "tag").agg(F.sum("weight").cast("double").alias("w")).checkpoint()
-    clicked = events.where(_effective(CLICK)).select(list_digest(ids).alias("ids")).distinct()
+    clicked = events.where(effective(CLICK)).select(list_digest(ids).alias("ids")).distinct()
     seeds = _with_person(clicked, people).distinct().checkpoint()
     seeds, _ = bounded_broadcast(seeds)
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.times import text_hour
-from adlens.operators import approx, apps, bids, identity, ingest, logsql, nearest, people, places, profile_feed, reports, tags
+from adlens.operators import approx, apps, bids, clicks, identity, ingest, logsql, nearest, people, places, profile_feed, reports, tags
 from adlens.operators import merged_log as merge
 from adlens.sources import geo
 from adlens.streaming import messages
@@ -281,6 +281,16 @@ def lookalike_people(spark: SparkSession, base_dir: str) -> DataFrame:
                                    _stop_words(spark, base_dir), _cache(spark, base_dir))
 
 
+def click_prediction(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every impression with its chance to be clicked the same day, learned from all days but the last.
+
+    ``model_path`` keeps the model for new impressions; it defaults to a new folder in the checkpoint folder.
+    """
+    from adlens.session import work_path
+
+    return clicks.click_prediction(_events(spark, base_dir), model_path or work_path(spark, "click-model"))
+
+
 # --- places -----------------------------------------------------------------
 
 def event_cells(spark: SparkSession, base_dir: str) -> DataFrame:
