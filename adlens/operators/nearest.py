@@ -53,7 +53,7 @@ def _children(cells: DataFrame, prefix: str) -> DataFrame:
     return cells.select("*", *[F.shiftright(prefix + c, BITS_PER_LEVEL).alias(f"_{prefix}{c}") for c in AXES])
 
 
-def nearest_places(places: DataFrame, areas: DataFrame, few: int = 32) -> DataFrame:
+def nearest_places(places: DataFrame, areas: DataFrame, few: int = 256) -> DataFrame:
     """``(lon, lat, area, metres)`` for each distinct ``(lon, lat)`` of ``places``.
 
     ``areas`` has one ``(lon, lat, area)`` for each place.  Of areas equally

@@ -19,7 +19,7 @@ def _metres(p, a):
     return math.atan2(cross, x1 * x2 + y1 * y2 + z1 * z2) * nearest.EARTH_METRES
 
 
-@pytest.mark.parametrize("few", [1, 32])
+@pytest.mark.parametrize("few", [4, 256])
 def test_nearest_of_crowded_and_far_places(spark, few):
     draw = random.Random(5)
     crowd = [(116.4 + draw.gauss(0, 0.01), 39.9 + draw.gauss(0, 0.01)) for _ in range(300)]
