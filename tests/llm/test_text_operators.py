@@ -1,6 +1,7 @@
 """Mixing, decontamination, fingerprints, page text, toxicity and licences on
 small made-up rows."""
 
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -105,6 +106,36 @@ def test_compare_with_next(spark):
     assert compare_with_next(docs.limit(0)).count() == 0
 
 
+def _chosen(text):
+    """Hashes and positions by looking at each window on its own."""
+    length = min(RUN, len(text))
+    hashes = [int(winnow(text[i:i + length])[0][0]) for i in range(len(text) - length + 1)] if text else []
+    windows = [range(i, min(i + WINDOW, len(hashes))) for i in range(max(len(hashes) - WINDOW, 0) + 1)] if hashes else []
+    at = sorted({min(w, key=lambda i: (hashes[i], -i)) for w in windows})
+    return [hashes[i] for i in at], at
+
+
+def test_fingerprints_match_window_by_window(spark):
+    draw = random.Random(11)
+    texts = ["".join(draw.choices("ab é😀", k=n)) for n in (0, 1, 7, 8, 9, 22, 23, 24, 40, 300, 2000)]
+    texts += ["a" * 500, "ab" * 90, texts[-1], texts[-1][:900] + "and more", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r for r in compare_with_next(docs).collect()}
+
+    def shared(a, b):
+        a, b = set(_chosen(a)[0]), set(_chosen(b)[0])
+        return len(a & b) / max(len(a), len(b)) if a or b else 1.0
+
+    for i, text in enumerate(texts):
+        own, other = text or "", texts[(i + 1) % len(texts)] or ""
+        edited = own[: len(own) - len(own) // 2] + other[: len(own) // 2]
+        hashes, positions = _chosen(own)
+        assert found[i]["fingerprint"] == "".join(f"{h:08x}" for h in hashes) and found[i]["positions"] == positions
+        assert found[i]["edited_fingerprint"] == "".join(f"{h:08x}" for h in _chosen(edited)[0])
+        assert found[i]["near_edited"] == pytest.approx(shared(own, edited))
+        assert found[i]["near_next"] == pytest.approx(shared(own, other))
+
+
 def test_page_text(spark):
     page = ("<html><body><div class='menu'><a href=/>Home</a></div><div class=story-{0}><h1>Title &amp; more</h1>"
             "<p>First  <b>para</b>\n graph<p>Second&nbsp;one<div class=\"comments\"><p>A reader's comment</div></div>"
