@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -122,3 +123,24 @@ def test_candidate_clusters_are_those_of_shared_keys(spark, monkeypatch, chunk):
     assert sorted(map(tuple, found)) == sorted((i, r) for i, r in root.items() if size[r] > 1)
     combined = [r for b in near_groups.fewer_keys(iter([pa.record_batch([[*range(50)] * 2, [1] * 50 + [2] * 50], ["id", "key"])])) for r in b.to_pylist()]
     assert max(Counter(r["key"] for r in combined).values()) <= (2 if chunk > 4 else 25)
+
+
+def test_large_groups_are_compared_quickly():
+    """Many versions of a text, each a little apart from one before it."""
+    rng = np.random.default_rng(3)
+    sets = [np.arange(400, dtype=np.uint64)]
+    for _ in range(1199):
+        base = sets[rng.integers(len(sets))]
+        sets.append(np.union1d(rng.choice(base, len(base) - 40, replace=False), rng.choice(3000, 40).astype(np.uint64)))
+    table = np.zeros((len(sets), 3000), np.float32)
+    for row, s in zip(table, sets):
+        row[s.astype(int)] = 1
+    shared, sizes = table @ table.T, table.sum(axis=1)
+    near = shared * 100 >= (sizes[:, None] + sizes - shared) * 75
+    root = np.arange(len(sets))
+    for i, j in np.argwhere(near):
+        root[root == root[j]] = root[i]
+    start = time.process_time()
+    links = find_links(sets)
+    assert time.process_time() - start < 2
+    assert all(near[i, j] for i, j in links) and len(links) == len(sets) - len(set(root.tolist()))
