@@ -2,6 +2,7 @@
 
 import math
 
+from adlens.functions.ids import all_user_ids, list_digest
 from adlens.operators import people
 from adlens.operators.apps import app_dictionary
 from tests.helpers import catalog, empty_cache, make_events, words
@@ -48,3 +49,10 @@ def test_lookalikes(spark):
     twice = {r[0]: r[1] for r in people.lookalike_people(events.unionAll(events), *args).collect()}
     assert all(math.isclose(out[k], twice[k]) for k in out)
     assert people.lookalike_people(events.where("requestmode = 0"), *args).count() == 0
+
+
+def test_id_lists_have_short_keys(spark):
+    """Every tag row is shuffled with the key of its list."""
+    events = make_events(spark, [dict(imei="1", mac="2"), dict(imei="1"), dict()])
+    keys = [r[0] for r in events.select(list_digest(all_user_ids())).collect()]
+    assert [k and len(k) for k in keys] == [32, 32, None] and keys[0] != keys[1]
