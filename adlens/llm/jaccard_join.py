@@ -13,7 +13,7 @@ of its shingles that most documents have: one common shingle is left, and
 passages that many documents share don't bring those together.
 
 *Search.*  Documents that share a remaining shingle are searched together by
-``near_groups.find_links``, a T-occurrence search over whole sets.
+``near_groups.find_links``, which compares whole sets.
 """
 
 from __future__ import annotations
@@ -33,12 +33,11 @@ SPARE = 16
 
 def _sketches(batches):
     for batch in batches:
-        texts = batch.column(2).to_pylist()
-        for a, b in texthash.blocks(texts):
-            sets = texthash.word_shingles(texts[a:b])
+        for a, texts in texthash.text_blocks(batch.column(2)):
+            sets = texthash.word_shingles(texts)
             marks = [texthash.digest(s) for s in sets]
             yield pa.record_batch([
-                batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a),
+                batch.column(0).slice(a, len(texts)), batch.column(1).slice(a, len(texts)),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([m[0] for m in marks], pa.int64()), pa.array([m[1] for m in marks], pa.int64()),
                 pa.array([s[:SKETCH].view("int64") for s in sets], pa.list_(pa.int64())),

@@ -3,6 +3,7 @@
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from adlens.llm import near_groups
-from adlens.llm.jaccard_join import similar_documents
+from adlens.llm.jaccard_join import _sketches, similar_documents
 from adlens.llm.line_dedup import band_keys, without_repeated_lines
 from adlens.llm.near_groups import find_links
 
@@ -144,3 +145,15 @@ def test_large_groups_are_compared_quickly():
     links = find_links(sets)
     assert time.process_time() - start < 2
     assert all(near[i, j] for i, j in links) and len(links) == len(sets) - len(set(root.tolist()))
+
+
+def test_sketches_need_little_memory():
+    """A batch of long texts is hashed piece by piece."""
+    text = pa.array([b"some words of a long text " * 100] * 5000)
+    ids = pa.array(range(5000))
+    batch = pa.record_batch([ids, ids, text], ["doc_id", "version", "text"])
+    tracemalloc.start()
+    assert sum(map(len, _sketches([batch]))) == 5000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
