@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import rans
 from adlens.llm.ranges import running_total
+from adlens.llm.texthash import BLOCK_ROWS
 from adlens.llm.tokens import read_tokenizer, tokenizer_file, worker_pieces
 from adlens.session import work_path
 from adlens.sources.tables import read_table
@@ -66,7 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                    "sizes": [len(p) // 4 for p in parts], "table": table, "blocks": coded}
             return pa.RecordBatch.from_pylist([row], _SEGMENT)
 
-        for batch in batches:
+        for batch in (b.slice(a, BLOCK_ROWS) for b in batches for a in range(0, len(b), BLOCK_ROWS)):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 coded = b"".join(pieces.values(text)) + end if text else end
                 doc_ids.append(doc_id)

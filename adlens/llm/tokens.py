@@ -19,7 +19,7 @@ from operator import add
 
 from tokenizers import Tokenizer
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 350_000
 LONGEST_CACHED = 48
 # A word of Latin letters and the marks after it: no tokenizer here splits or joins these otherwise.
 WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&)]*)")
@@ -40,14 +40,16 @@ def read_tokenizer(path: str) -> str:
 class Memory(dict):
     """Values by key, made when first asked for.
 
-    Beyond ``CACHE_ENTRIES`` the values made here are dropped; those of
-    ``keep`` stay.
+    At most about ``CACHE_ENTRIES`` of the values made here are held.  When
+    half as many are new, those not asked for since the last time are dropped.
+    Values of ``keep`` stay.
     """
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
         self.kept: dict = {}
+        self.older: dict = {}
 
     def keep(self, known: dict) -> None:
         """Hold these values for good."""
@@ -56,9 +58,12 @@ class Memory(dict):
             self.update(known)
 
     def __missing__(self, key: str):
-        made = self.make(key)
+        made = self.older.get(key)
+        if made is None:
+            made = self.make(key)
         if len(key) <= LONGEST_CACHED:
-            if len(self) >= CACHE_ENTRIES + len(self.kept):
+            if len(self) >= CACHE_ENTRIES // 2 + len(self.kept):
+                self.older = dict(self)
                 self.clear()
                 self.update(self.kept)
             self[key] = made
@@ -81,7 +86,7 @@ class Pieces:
         self.model = self.tokenizer.model
         self.value = value
         self.pieces = Memory(self._piece)
-        self.words = Memory(lambda word: value([t.id for t in self.model.tokenize(word)]))
+        self.words = Memory(self._word)
         # Special strings are found in the whole text.  A space between other
         # white space may belong to either neighbour.
         special = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
@@ -94,12 +99,16 @@ class Pieces:
         self.mark = found[0].removesuffix("ab")
         self.by_word = found == [self.mark + "ab", ",."]
 
+    def _word(self, word: str):
+        return self.value([t.id for t in self.model.tokenize(word)])
+
     def _piece(self, rest: str):
         """The value of a piece that follows a space."""
         if self.by_word and (found := WORD.fullmatch(rest)):
             letters, marks = found.groups()
-            made = self.words[self.mark + (letters if letters.isascii() and self.same else letters.translate(self.letters))]
-            return made + self.words[marks] if marks else made
+            if marks:  # the letters are a piece too: they are remembered once, as that
+                return self.pieces[letters] + self.words[marks]
+            return self._word(self.mark + (letters if letters.isascii() and self.same else letters.translate(self.letters)))
         return self.separate(" " + rest)
 
     def separate(self, text: str):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from adlens.llm import rans
+from adlens.llm import rans, tokens
 from adlens.llm.token_counts import token_counts
 from adlens.llm.token_files import id_bytes, read_token_files, token_file_index, write_token_files
 from adlens.llm.tokens import Pieces, read_tokenizer, tokenizer_file
@@ -70,3 +70,22 @@ def test_rans_blocks():
     blocks[0]["states"] = blocks[0]["states"][::-1]
     with pytest.raises(ValueError):
         rans.decode(table, blocks)
+
+
+def test_remembered_values_stay_few(monkeypatch):
+    """Values still asked for are made once, the others make room."""
+    monkeypatch.setattr(tokens, "CACHE_ENTRIES", 100)
+    made = []
+    memory = tokens.Memory(lambda key: made.append(key) or len(key))
+    for i in range(1000):
+        assert memory[f"new{i}"] == len(f"new{i}") and memory["often"] == 5
+        assert len(memory) + len(memory.older) <= 100
+    assert made.count("often") == 1
+
+
+def test_a_word_is_remembered_once():
+    """The marks after a word make no second entry of the word's own."""
+    pieces = tokens.Pieces(tokens.read_tokenizer(tokens.tokenizer_file("byte_bpe_50k.json")), len)
+    text = "we saw lanterns, lanterns. and lanterns"
+    assert sum(pieces.values(text)) == len(pieces.tokenizer.encode(text, add_special_tokens=False).ids)
+    assert "lanterns" in pieces.pieces and not any("lanterns" in word for word in pieces.words)
