@@ -11,21 +11,24 @@ from __future__ import annotations
 
 import sys
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm import rans
 from adlens.llm.ranges import running_total
-from adlens.llm.texthash import BLOCK_ROWS
-from adlens.llm.tokens import read_tokenizer, tokenizer_file, worker_pieces
+from adlens.llm.tokens import BlockPieces, read_tokenizer, tokenizer_file, worker_pieces
 from adlens.session import work_path
 from adlens.sources.tables import read_table
 
 SEGMENT_TOKENS = 1 << 22
+# Texts that are tokenized together.
+BLOCK_BYTES = 1 << 24
 END_ID = 2
 _BLOCK = pa.struct([("n", pa.int32()), ("states", pa.binary()), ("words", pa.binary()), ("crc", pa.int64())])
 _SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_tokens", pa.int64()),
@@ -43,6 +46,13 @@ def id_bytes(ids: list[int]) -> bytes:
     return coded.tobytes()
 
 
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of about ``BLOCK_BYTES`` of text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1), len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
     """Encode every row of ``docs`` (``doc_id``, ``text``; others are ignored)
     and write the ids to the new folder ``path``.
@@ -55,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     spec = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
 
     def segments(batches):
-        pieces = worker_pieces(spec.value, id_bytes)
+        pieces = worker_pieces(spec.value, id_bytes, BlockPieces)
         end = id_bytes([end_id])
         part, number, size = TaskContext.get().partitionId(), 0, 0
         doc_ids, parts = [], []
@@ -67,9 +77,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                    "sizes": [len(p) // 4 for p in parts], "table": table, "blocks": coded}
             return pa.RecordBatch.from_pylist([row], _SEGMENT)
 
-        for batch in (b.slice(a, BLOCK_ROWS) for b in batches for a in range(0, len(b), BLOCK_ROWS)):
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                coded = b"".join(pieces.values(text)) + end if text else end
+        for block in (block for batch in batches for block in _blocks(batch)):
+            for doc_id, ids in zip(block.column(0).to_pylist(), pieces.text_values(block.column(1).fill_null(""))):
+                coded = ids + end
                 doc_ids.append(doc_id)
                 parts.append(coded)
                 size += len(coded) // 4
@@ -78,6 +88,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                     doc_ids, parts, size, number = [], [], 0, number + 1
         if parts:
             yield segment()
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
@@ -103,6 +114,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                         pa.array(row["sizes"][some], pa.int64()),
                         pa.array([ids[e - n: e].tobytes() for e, n in zip(ends[some], row["sizes"][some])], pa.binary()),
                     ], ["doc_id", "start", "n_tokens", "ids"])
+        pa.default_memory_pool().release_unused()
 
     files = spark.read.schema(_SEGMENT_SQL).parquet(path)
     starts = running_total(files.select("part", "segment", "n_tokens"), [], "part", ["segment"], "n_tokens", "start")

@@ -17,12 +17,18 @@ from functools import lru_cache, reduce
 from itertools import chain
 from operator import add
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 CACHE_ENTRIES = 350_000
 LONGEST_CACHED = 48
 # A word of Latin letters and the marks after it: no tokenizer here splits or joins these otherwise.
 WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&)]*)")
+# The same, and one more after a line break.
+WORDS = (r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?*#$%&)]*)"
+         r"(?:(?P<line>\n)(?P<next_letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<next_marks>[.,;:!?*#$%&)]*))?$")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -89,8 +95,8 @@ class Pieces:
         self.words = Memory(self._word)
         # Special strings are found in the whole text.  A space between other
         # white space may belong to either neighbour.
-        special = [re.escape(t["content"]) for t in parts.get("added_tokens", [])]
-        self.whole = re.compile("|".join([*special, r"\s \s"]))
+        self.special = [t["content"] for t in parts.get("added_tokens", [])]
+        self.whole = re.compile("|".join([*map(re.escape, self.special), r"\s \s"]))
         self.plain = not parts.get("truncation") and not parts.get("padding")
         # How the tokenizer writes a letter, and a space before a word.
         self.letters = {c: self.split(self.normalize(chr(c)))[0][0] for c in range(65, 256) if WORD.fullmatch(chr(c))}
@@ -98,6 +104,8 @@ class Pieces:
         found = [word for word, _ in self.split(self.normalize(" ab,."))]
         self.mark = found[0].removesuffix("ab")
         self.by_word = found == [self.mark + "ab", ",."]
+        line = [word for word, _ in self.split(self.normalize("\n"))]
+        self.by_line = self.by_word and [w for w, _ in self.split(self.normalize(" ab.\nab,"))] == [self.mark + "ab", ".", *line, "ab", ","]
 
     def _word(self, word: str):
         return self.value([t.id for t in self.model.tokenize(word)])
@@ -124,7 +132,60 @@ class Pieces:
         return chain([self.separate(first)], map(self.pieces.__getitem__, rest))
 
 
+class BlockPieces(Pieces):
+    """``Pieces`` of many texts at once, for a ``value`` that gives bytes.
+
+    Each distinct word of a block of texts is tokenized once, and nothing of
+    it is remembered after the block: what a worker holds does not grow with
+    the vocabulary of the corpus.
+    """
+
+    def _distinct(self, words: pa.Array, mark: str = "") -> pa.Array:
+        """The values of words of letters or of marks; an empty one has none."""
+        coded = words.dictionary_encode()
+        known = pc.binary_join(pa.ListArray.from_arrays([0, len(coded.dictionary)], coded.dictionary), " ")[0].as_py()
+        written = known if known.isascii() and self.same else known.translate(self.letters)
+        values = [self._word(mark + word) if word else b"" for word in written.split(" ")]
+        return pa.array(values[:len(coded.dictionary)], pa.large_binary()).take(coded.indices)
+
+    def _pieces(self, rest: pa.Array) -> pa.Array:
+        """The values of distinct pieces that follow a space."""
+        if not self.by_line:
+            return pa.array([self.separate(" " + piece) for piece in rest.to_pylist()], pa.large_binary())
+        found = pc.extract_regex(rest, WORDS)
+        others = found.is_null()
+        letters, marks, line, next_letters, next_marks = found.flatten()
+        nothing, line_break = (pa.scalar(v, pa.large_binary()) for v in (b"", self.separate("\n")))
+        values = pc.binary_join_element_wise(
+            self._distinct(letters, self.mark), self._distinct(marks), pc.if_else(pc.equal(line, "\n"), line_break, nothing),
+            self._distinct(next_letters), self._distinct(next_marks), nothing)
+        alone = [self.separate(" " + piece) for piece in rest.filter(others).to_pylist()]
+        return pc.replace_with_mask(values, others, pa.array(alone, pa.large_binary()))
+
+    def text_values(self, texts: pa.Array) -> Iterator[bytes]:
+        """The value of each text; none of them is NULL."""
+        split = pc.split_pattern(texts, " ")
+        starts, pieces = split.offsets.to_numpy(), split.flatten()
+        coded = pieces.dictionary_encode()
+        ids = self._pieces(coded.dictionary).take(coded.indices)
+        ends, data = np.frombuffer(ids.buffers()[1], np.int64), memoryview(ids.buffers()[2])
+
+        # Texts that the library reads whole.  Where one text ends and the next begins may count too: that only costs time.
+        blank = pc.match_substring_regex(coded.dictionary, r"^$|^[\s\pZ\x0B\x1C-\x1F\x{85}]|[\s\pZ\x0B\x1C-\x1F\x{85}]$")
+        blank = blank.take(coded.indices).to_numpy(zero_copy_only=False)
+        whole = np.full(len(texts), not self.plain)
+        whole[np.searchsorted(starts, np.flatnonzero(blank[:-1] & blank[1:]), "right") - 1] = True
+        for special in self.special:
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+
+        for i, first in enumerate(pieces.take(pa.array(starts[:-1])).to_pylist()):
+            if whole[i]:
+                yield b"".join(self.values(texts[i].as_py()))
+            else:
+                yield self.separate(first) + data[ends[starts[i] + 1]: ends[starts[i + 1]]]
+
+
 @lru_cache(maxsize=4)
-def worker_pieces(spec: str, value: Callable) -> Pieces:
+def worker_pieces(spec: str, value: Callable, kind: type[Pieces] = Pieces) -> Pieces:
     """The worker's own ``Pieces``: later tasks go on with what earlier ones remember."""
-    return Pieces(spec, value)
+    return kind(spec, value)

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from adlens.llm import rans, tokens
 from adlens.llm.token_counts import token_counts
 from adlens.llm.token_files import id_bytes, read_token_files, token_file_index, write_token_files
-from adlens.llm.tokens import Pieces, read_tokenizer, tokenizer_file
+from adlens.llm.tokens import BlockPieces, Pieces, read_tokenizer, tokenizer_file
 
 PARTS = ["a", "B", "word", "Don't", "'s", " ", "  ", "\n", " \n ", "\t", "é", "É", "İ", "ß", "Σ", "中", "12", "٣", ".", "!?", "***", "<|endoftext|>",
          "́", " ", " ", "\x1c", "\x85", "😀"]
@@ -32,6 +33,30 @@ def test_pieces_give_the_library_ids(name):
     same()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_blocks_give_the_library_ids(name):
+    path = tokenizer_file(name)
+    pieces, library = BlockPieces(read_tokenizer(path), id_bytes), Tokenizer.from_file(path)
+
+    @settings(max_examples=400, deadline=None, database=None)
+    @given(st.lists(st.lists(st.sampled_from([*PARTS, "où", "Été,"]), max_size=20).map("".join), min_size=1, max_size=4))
+    def same(texts):
+        found = list(pieces.text_values(pa.array(texts)))
+        assert found == [id_bytes(library.encode(text, add_special_tokens=False).ids) for text in texts]
+
+    same()
+
+
+def test_a_block_tokenizes_each_word_once(monkeypatch):
+    """Marks and line breaks make no new words, and no word is held afterwards."""
+    pieces = BlockPieces(read_tokenizer(tokenizer_file("byte_bpe_50k.json")), id_bytes)
+    word, made = pieces._word, []
+    monkeypatch.setattr(pieces, "_word", lambda w: made.append(w) or word(w))
+    texts = ["we saw lanterns, lanterns. and lanterns", "no lanterns!\nNo lanterns"] * 50
+    assert list(pieces.text_values(pa.array(texts))) == [id_bytes(pieces.tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert made.count(pieces.mark + "lanterns") == 1 and not any("lanterns" in w for w in [*pieces.pieces, *pieces.words])
+
+
 def _docs(spark):
     return spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)][::-1], "doc_id long, text string, start int")
 
