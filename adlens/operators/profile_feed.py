@@ -27,7 +27,7 @@ from adlens.functions.ids import all_user_ids
 from adlens.functions.times import text_time
 from adlens.operators.identity import connected_components, linking_edges
 from adlens.operators.tags import profile_tag_rows
-from adlens.session import checkpoint_root
+from adlens.session import bounded_broadcast, checkpoint_root
 
 # Folder name of the events without a valid request time; they come before all days.
 UNDATED = "undated"
@@ -80,13 +80,15 @@ def _take_in(spark: SparkSession, table: str, day: str, before: list[str]) -> No
     merges = _folders(spark, table, "merges", MERGES, last)
     profiles = _folders(spark, table, "profiles", PROFILES, last)
 
-    # The day's IDs with the labels they had before.
-    seen = links.select(F.col("dst").alias("id")).distinct()
-    known = seen.join(_folders(spark, table, "ids", IDS, before), "id").join(merges, "label", "left") \
+    # The day's IDs with the labels they had before.  What earlier days left is
+    # larger every day: it stays where it is, and the day's rows go to it.
+    seen = links.select(F.col("dst").alias("id")).distinct().checkpoint()
+    known = _folders(spark, table, "ids", IDS, before).join(bounded_broadcast(seen)[0], "id").join(bounded_broadcast(merges)[0], "label", "left") \
         .select("id", F.coalesce("component", "label").alias("old")).checkpoint()
     labels = connected_components(links.unionByName(known.select(F.col("id").alias("src"), F.col("old").alias("dst"))), reuse=True)
     touched = known.select(F.col("old").alias("id")).distinct().join(labels, "id") \
         .select(F.col("id").alias("old"), F.col("component").alias("new")).checkpoint()
+    touched, _ = bounded_broadcast(touched)
     moved = touched.where("old <> new")
 
     _store(seen.join(known, "id", "left_anti").join(labels, "id").select("id", F.col("component").alias("label")), table, "ids", day)

@@ -58,6 +58,26 @@ def test_a_day_that_failed_is_taken_in_again(spark, scratch, monkeypatch):
     assert [tuple(r) for r in profile_feed.profile_table(spark, scratch).where("tag like 'K%'").collect()] == [("IM: b", "Ksports", 2)]
 
 
+def test_stored_profiles_are_not_shuffled(spark, scratch, monkeypatch):
+    """A day's few labels go to the profiles of all days before, not the other way round."""
+    events = make_events(spark, [{"requestdate": FIRST, "imei": "b", "keywords": "sports"}, {"requestdate": SECOND, "imei": "b", "mac": "a", "keywords": "sports"}])
+    store, plans = profile_feed._store, {}
+
+    def planned(rows, table, part, day):
+        plans[part, day] = rows._jdf.queryExecution().executedPlan().toString()
+        store(rows, table, part, day)
+
+    monkeypatch.setattr(profile_feed, "_store", planned)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profile_feed.take_in_events(events, *_lookups(spark), scratch)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = plans["profiles", "2026-11-02"]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
 def test_no_events(spark, scratch):
     assert profile_feed.take_in_events(make_events(spark, []), *_lookups(spark), scratch).count() == 0
     assert profile_feed.profile_table(spark, scratch).count() == 0
