Tag profiles: look tags up before they are summed

Symptom: id_list_tag_totals shuffled about six times the size of its input.
Evidence: Tag candidates were shuffled once to be summed before the lookups (124 MB of 406) and again to be summed by tag, though the lookups are broadcast and need no shuffle; the first sum only took 2.8 million rows to 2.1 million.
Fix: Candidates pass the broadcast lookups where they are made and are summed once, by tag. They are still summed first when a lookup is too large to broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 826 -> 637 s, shuffle 4.27 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 470 -> 371 MB; at 6 GB of input CPU 3334 -> 3246 s, shuffle 25.67 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 604 -> 539 MB; with hot keys, at 1 GB of input CPU 777 -> 813 s, shuffle 4.27 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 470 -> 371 MB.

@@ -219,10 +219,11 @@ def profile_tag_rows(events: DataFrame, key: Column, dictionary: DataFrame,
     """``(key, tag, weight)`` summed: event tags without the channel tag,
     plus one tag per usable cached business-area name of the event's cell.
 
-    One scan and one pre-aggregated shuffle of candidates; the summed rows
-    then pass three left joins (app names, stop words, area cache) whose
-    conditions include the candidate kind, so they stay on the one summed
-    stream instead of splitting it, and a final sum by (key, tag).
+    One scan makes candidates that pass three left joins (app names, stop
+    words, area cache) whose conditions include the candidate kind, so they
+    stay on one stream instead of splitting it.  Broadcast lookups leave them
+    where they are, and the sum by (key, tag) is their only shuffle.  A lookup
+    too large for that shuffles them too; they are then summed before it.
     """
     from adlens.functions.geohash import in_service_box, with_cell
     from adlens.functions.parse import parse_double
@@ -236,14 +237,15 @@ def profile_tag_rows(events: DataFrame, key: Column, dictionary: DataFrame,
     celled = with_cell(pts, "_lat", "_lon", "_box_cell")
     cands = celled.select("key", F.inline(_profile_candidates(
         F.when(in_service_box("_lon", "_lat"), F.col("_box_cell")))))
-    summed = cands.groupBy("key", "kind", "a", "b").agg(F.sum("weight").alias("weight"))
 
-    names, _ = bounded_broadcast(dictionary.select(F.col("appid").alias("_d_appid"),
+    names, few_names = bounded_broadcast(dictionary.select(F.col("appid").alias("_d_appid"),
                                                    F.col("appname").alias("_d_name")))
-    stops, _ = bounded_broadcast(stop_word_set(stop_words).select(F.col("word").alias("_stop")))
-    cells, _ = bounded_broadcast(cache.select(F.col("cell").alias("_c_cell"), F.col("areas").alias("_c_areas")))
+    stops, few_stops = bounded_broadcast(stop_word_set(stop_words).select(F.col("word").alias("_stop")))
+    cells, few_cells = bounded_broadcast(cache.select(F.col("cell").alias("_c_cell"), F.col("areas").alias("_c_areas")))
+    if not (few_names and few_stops and few_cells):
+        cands = cands.groupBy("key", "kind", "a", "b").agg(F.sum("weight").alias("weight"))
     kind = F.col("kind")
-    j = summed.join(names, (kind == "app") & (F.col("b") == F.col("_d_appid")), "left")
+    j = cands.join(names, (kind == "app") & (F.col("b") == F.col("_d_appid")), "left")
     j = j.join(stops, (kind == "kw") & (F.col("a") == F.col("_stop")), "left")
     j = j.join(cells, (kind == "cell") & (F.col("a") == F.col("_c_cell")), "left")
 

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, primary_user_id
-from adlens.operators import apps, tags
+from adlens.operators import apps, places, tags
 from adlens.operators.identity import id_list_tag_totals
 from tests.helpers import catalog, empty_cache, make_events, words
 
@@ -72,6 +72,30 @@ def test_id_list_totals_fixture(spark):
     assert got == {"LC03": 1, "LNbanner": 1, "APPMaps": 1, "其他": 7, "Wifi": 4, "Kcar": 2, "ZPP": 1, "ZC": 1}
 
 
+def _odd_profile_inputs(spark):
+    """Repeated events and cells, NULL texts and an app that only the catalog names."""
+    here = dict(EVENT, long="116.4", lat="39.9")
+    events = make_events(spark, [here, here, dict(here, appid=None, keywords=None, provincename=None),
+                                 dict(here, appname="Maps"), dict(here, imei="", mac="")])
+    cell = places.event_cells(events).first()["cell"]
+    cache = spark.createDataFrame([(cell, ["Park", " ", None]), (cell, ["Park"]), (None, ["Lake"])],
+                                  "cell string, areas array<string>")
+    return events, F.col("imei"), apps.app_dictionary(catalog(spark, CATALOG)), words(spark, ["stop", "stop", None]), cache
+
+
+def test_profile_tags_are_shuffled_once(spark):
+    plan = tags.profile_tag_rows(*_odd_profile_inputs(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(key#") == 1
+
+
+def test_profile_tags_with_lookups_too_large_to_broadcast(spark, monkeypatch):
+    inputs = _odd_profile_inputs(spark)
+    small = sorted(map(tuple, tags.profile_tag_rows(*inputs).collect()))
+    monkeypatch.setattr("adlens.session.bounded_broadcast", lambda df: (df, False))
+    assert sorted(map(tuple, tags.profile_tag_rows(*inputs).collect())) == small
+    assert {("1", "Park", 8), ("1", "APPMaps", 3), ("1", "Kcar", 6), ("1", "ZP", 1)} <= set(small)
+
+
 def test_tag_counts_conserve_rows(spark, sf001):
     events = spark.read.parquet(f"{sf001}/bid_events.parquet")
     n = events.count()
