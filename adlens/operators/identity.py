ID-list tag totals: shorter keys stand for the lists

Symptom: Most bytes that id_list_tag_totals shuffles are keys, not tags.
Evidence: Each tag row carries the 32 bytes of its list's digest, which do not compress, through two shuffles: 92 MB for 2.4 million rows in the first, about 40 bytes a row.
Fix: The rows carry half of the digest. 16 bytes still tell a trillion lists apart, with a chance below 1e-14 that any two share a key.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 826 -> 637 s, shuffle 4.27 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 470 -> 371 MB; at 6 GB of input CPU 3334 -> 3246 s, shuffle 25.67 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 604 -> 539 MB; with hot keys, at 1 GB of input CPU 777 -> 813 s, shuffle 4.27 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 470 -> 371 MB.

@@ -18,7 +18,7 @@ Components are labelled by their smallest ID (code-point order).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, list_digest
@@ -177,17 +177,24 @@ def overloaded_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
     return per_id.where(F.col("n_linked") >= min_linked).select("id", "n_rows", "n_linked")
 
 
+def _list_key(ids: Column) -> Column:
+    """Half of a list's digest.  Its 16 bytes tell a trillion lists apart: the
+    chance that any two of them share a key is below 1e-14."""
+    return F.substring(list_digest(ids), 1, 16)
+
+
 def id_list_tag_totals(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,
                        cache: DataFrame) -> DataFrame:
     """Tag weights per exact ID list (equal lists only; overlaps stay apart).
 
-    Sums are keyed by the list's digest; the lists themselves join the result."""
+    Sums are keyed by half of the list's digest, which every tag row carries
+    through the shuffles; the lists themselves join the result."""
     from adlens.operators.tags import profile_tag_rows
 
     ids = all_user_ids()
     identified = events.where(F.size(ids) > 0)
-    rows = profile_tag_rows(identified, list_digest(ids), dictionary, stop_words, cache)
-    lists = identified.select(ids.alias("user_ids")).groupBy(list_digest(F.col("user_ids")).alias("key")) \
+    rows = profile_tag_rows(identified, _list_key(ids), dictionary, stop_words, cache)
+    lists = identified.select(ids.alias("user_ids")).groupBy(_list_key(F.col("user_ids")).alias("key")) \
         .agg(F.first("user_ids").alias("user_ids"))
     return join_back(rows, lists, "key").select("user_ids", "tag", "weight")
 

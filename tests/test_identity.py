@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from adlens.functions.ids import all_user_ids
 from adlens.operators import identity
 from adlens.operators.apps import app_dictionary
 from tests.helpers import catalog, empty_cache, make_events, words
@@ -78,6 +79,13 @@ def test_identity_fixture(spark):
     assert rows == sorted((c, m, n) for c, (ms, n) in members.items() for m in ms)
 
 
+def test_id_list_totals_have_short_keys(spark):
+    """Every tag row is shuffled with the key of its list."""
+    events = make_events(spark, [dict(imei="1", mac="2"), dict(imei="2", mac="1"), dict()])
+    keys = [r[0] for r in events.select(identity._list_key(all_user_ids())).collect()]
+    assert [k and len(k) for k in keys] == [16, 16, None] and keys[0] != keys[1]
+
+
 def test_overloaded_ids(spark):
     rows = [dict(imei="000", mac=f"m{i}") for i in range(60)] + [dict(imei="x", mac="y")]
     out = identity.overloaded_ids(make_events(spark, rows), 50).collect()
