ID-list tag totals: lists are shuffled once

Symptom: id_list_tag_totals shuffles every ID list twice, once to find the distinct ones and again to join them to their tags.
Evidence: The plan has two exchanges of lists (32 and 27 MB) and 8 bytes more on every tag row in the second; both serve to split a key that holds many rows. Here a list has one summed row for each of its tags, so no key does.
Fix: join_back takes hot=False for such rows. The grouped lists then stay where they are and only the tag rows come to them. Other callers join as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 826 -> 637 s, shuffle 4.27 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 470 -> 371 MB; at 6 GB of input CPU 3334 -> 3246 s, shuffle 25.67 -> 10.01 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 36 -> 45 s, peak JVM execution memory of a task 604 -> 539 MB; with hot keys, at 1 GB of input CPU 777 -> 813 s, shuffle 4.27 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 470 -> 371 MB.

@@ -196,7 +196,8 @@ def id_list_tag_totals(events: DataFrame, dictionary: DataFrame, stop_words: Dat
     rows = profile_tag_rows(identified, _list_key(ids), dictionary, stop_words, cache)
     lists = identified.select(ids.alias("user_ids")).groupBy(_list_key(F.col("user_ids")).alias("key")) \
         .agg(F.first("user_ids").alias("user_ids"))
-    return join_back(rows, lists, "key").select("user_ids", "tag", "weight")
+    # Summed rows are one for each tag of a list, however many events share it.
+    return join_back(rows, lists, "key", hot=False).select("user_ids", "tag", "weight")
 
 
 def unified_profiles(events: DataFrame, dictionary: DataFrame, stop_words: DataFrame,

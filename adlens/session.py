@@ -83,14 +83,19 @@ def bounded_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     return df, False
 
 
-def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def join_back(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "inner", hot: bool = True) -> DataFrame:
     """Join rows with a table that was aggregated by the same keys.
 
     The aggregated side is already partitioned by the keys, and Spark would
     reuse that, which rules out splitting a skewed partition.  The added hash
     of the keys makes it shuffle both sides for the join, so adaptive
     execution can split a key that holds a large share of the rows.
+
+    ``hot=False`` is for rows of which no key can hold a large share: the
+    aggregated side then stays where it is, and only the rows are shuffled.
     """
+    if not hot:
+        return rows.join(per_key, [*keys], how)
     extra = F.xxhash64(*keys).alias("_h")
     return rows.select("*", extra).join(per_key.select("*", extra), [*keys, "_h"], how).drop("_h")
 

@@ -86,6 +86,14 @@ def test_id_list_totals_have_short_keys(spark):
     assert [k and len(k) for k in keys] == [16, 16, None] and keys[0] != keys[1]
 
 
+def test_id_list_totals_shuffle_lists_once(spark):
+    events = make_events(spark, [dict(imei="1", mac="2")])
+    out = identity.id_list_tag_totals(events, app_dictionary(catalog(spark, [])), words(spark, []), empty_cache(spark))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Tag rows are shuffled for their sum and for the join, lists not again after they are grouped.
+    assert plan.count("Exchange hashpartitioning(key#") == 2
+
+
 def test_overloaded_ids(spark):
     rows = [dict(imei="000", mac=f"m{i}") for i in range(60)] + [dict(imei="x", mac="y")]
     out = identity.overloaded_ids(make_events(spark, rows), 50).collect()
