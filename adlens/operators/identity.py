Overloaded IDs: lists stay in place when busy IDs are looked up

Symptom: overloaded_ids shuffled about twice the size of its input to find a handful of IDs.
Evidence: 76 of 127 MB were ID lists, one copy for each of their IDs, on the way to a join with the few IDs in enough places; Spark then found those small enough to broadcast, after the lists had been shuffled.
Fix: The busy IDs are found first, by their hash, and broadcast when they take at most 10 MB, Spark's default bound for broadcasts. A larger set is joined by a shuffle as before. The rows of an ID are counted with its partners, so the hash decides no result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 263 -> 265 s, shuffle 1.39 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 799 -> 664 s, shuffle 8.67 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 134 -> 126 MB; with hot keys, at 1 GB of input CPU 289 -> 249 s, shuffle 1.39 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -22,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.ids import all_user_ids, list_digest
-from adlens.session import checkpoint_root, join_back
+from adlens.session import bounded_broadcast, checkpoint_root, join_back
 
 MAX_ROUNDS = 64
 
+# Hashes of busy IDs that are broadcast: as much as Spark broadcasts by itself.
+BUSY_BYTES = 10 * 1024 * 1024
+
 
 def with_user_ids(events: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus the event's prefixed device-ID list ``user_ids``."""
@@ -161,20 +164,26 @@ def overloaded_ids(events: DataFrame, min_linked: int = 50) -> DataFrame:
 
     Events with the same IDs are counted once, with their number.  An ID has
     at most as many partners as its lists have other places, so IDs below
-    ``min_linked`` places go before any pair is formed.  Pairs stay inside one
-    list (at most 15 IDs) and are counted by aggregation: a placeholder ID
-    with millions of partners never becomes one list.
+    ``min_linked`` places go before any pair is formed.  Places are summed by
+    the hash of the ID, which can only let more IDs pass.  The hashes that
+    pass are few; up to ``BUSY_BYTES`` they go to the lists, which then need
+    no shuffle.  Pairs stay inside one list (at most 15 IDs) and are counted
+    by aggregation: a placeholder ID with millions of partners never becomes
+    one list.
     """
     checkpoint_root(events.sparkSession)
     lists = with_user_ids(events).where(F.size("user_ids") > 0) \
         .groupBy(F.array_sort(F.array_distinct("user_ids")).alias("l")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    holders = lists.select(F.explode("l").alias("id"), "l", "n")
-    busy = holders.groupBy("id").agg(F.sum("n").alias("n_rows"), F.sum(F.size("l") - 1).alias("places")) \
-        .where(F.col("places") >= min_linked).drop("places")
-    pairs = join_back(holders.drop("n"), busy, "id").select("id", "n_rows", F.explode("l").alias("other"))
-    per_id = pairs.where(F.col("id") != F.col("other")).distinct() \
-        .groupBy("id", "n_rows").agg(F.count(F.lit(1)).alias("n_linked"))
-    return per_id.where(F.col("n_linked") >= min_linked).select("id", "n_rows", "n_linked")
+    holders = lists.select(F.explode("l").alias("id"), "l", "n").withColumn("hash", F.xxhash64("id"))
+    busy = holders.groupBy("hash").agg(F.sum(F.size("l") - 1).alias("places")) \
+        .where(F.col("places") >= min_linked).select("hash").checkpoint()
+    busy, _ = bounded_broadcast(busy, BUSY_BYTES)
+    pairs = join_back(holders, busy, "hash").select("id", "n", F.explode("l").alias("other")) \
+        .groupBy("id", "other").agg(F.sum("n").alias("n"))
+    # Every list pairs its IDs with themselves too, which counts the rows of each.
+    itself = F.col("id") == F.col("other")
+    per_id = pairs.groupBy("id").agg(F.sum(F.when(itself, F.col("n"))).alias("n_rows"), F.count_if(~itself).alias("n_linked"))
+    return per_id.where(F.col("n_linked") >= max(min_linked, 1))
 
 
 def _list_key(ids: Column) -> Column:

@@ -105,6 +105,27 @@ def test_overloaded_ids(spark):
     assert [(r["id"], r["n_rows"], r["n_linked"]) for r in out] == [("IM: 000", 99, 49)]
 
 
+def _shared_ids(spark):
+    """Events made up for the test: IDs in many lists with few partners, repeats and empty lists."""
+    rows = [dict(imei="x", mac=a, idfa=b) for a in "abc" for b in "de"] * 2 + [dict(imei="x"), dict(mac="x", idfa="x"), dict(imei=None)]
+    return make_events(spark, rows + [dict()])
+
+
+def test_overloaded_ids_join_lists_without_a_shuffle(spark):
+    plan = identity.overloaded_ids(_shared_ids(spark), 5)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_overloaded_ids_do_not_depend_on_the_join(spark, monkeypatch):
+    expected = {0: 8, 1: 8, 3: 6, 4: 3, 5: 1, 6: 0}
+    for size in (identity.BUSY_BYTES, 0):
+        monkeypatch.setattr(identity, "BUSY_BYTES", size)
+        for least, n in expected.items():
+            out = sorted(map(tuple, identity.overloaded_ids(_shared_ids(spark), least).collect()))
+            assert len(out) == n, (size, least, out)
+            assert least > 5 or ("IM: x", 13, 5) in out
+
+
 def test_profile_weight_is_conserved(spark, sf001):
     base = sf001
     events = spark.read.parquet(f"{base}/bid_events.parquet")
